@@ -113,7 +113,7 @@ def day_partition_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def tracking_problems(tracking: DataFrame) -> F.Column:
     """The failed checks of a page view, in a fixed order; empty when it is valid."""
-    ip = F.trim(F.col("ip"))
+    ip = F.trim(F.col("ip"), F.lit(" \t\r\n"))
     return F.array_compact(
         F.array(
             F.when(~local_day_key("at").eqNullSafe(F.col("year_month")), F.lit("day_mismatch")),

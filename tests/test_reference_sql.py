@@ -1,0 +1,54 @@
+"""Every job that has a DuckDB statement beside its code returns the same rows.
+
+Run over the sf0.01 tables and over the small tables with nulls, repeated
+rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from clickscope import streaming
+from clickscope.plans import (
+    approx,
+    behavior,
+    history,
+    keywords,
+    merchants,
+    reference_sql,
+    reference_sql_names,
+    search,
+    store,
+    traffic,
+)
+from tests.compare import assert_same_rows
+
+JOBS = {}
+for module in (search, traffic, merchants, history, keywords, store, behavior, approx, streaming):
+    for name in dir(module):
+        JOBS.setdefault(name, getattr(module, name))
+
+# Streaming jobs run a whole stream per call; they get their own, smaller set of checks.
+STREAMING = {
+    "ingest_tracking_stream",
+    "stream_search_term_counts",
+    "stream_ip_hit_counts",
+    "stream_website_minute_hits",
+    "stream_merchant_clicks",
+}
+NAMES = [n for n in reference_sql_names() if n not in STREAMING]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sf001, name):
+    assert_same_rows(JOBS[name](spark, sf001), reference_sql(name), sf001)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(JOBS[name](spark, odd), reference_sql(name), odd)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMING))
+def test_streaming_matches_reference_sql(spark, sf0001, name):
+    assert_same_rows(JOBS[name](spark, sf0001), reference_sql(name), sf0001)
