@@ -32,6 +32,9 @@ from clickscope.session import work_folder
 
 BATCH_ID = "batch_id"
 
+# Micro-batch interval of continuously running streams.
+DEFAULT_INTERVAL = "1 minute"
+
 
 def read_feed_stream(
     spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
@@ -53,9 +56,10 @@ def table_glob(tables: str, name: str) -> str:
     return f"{location[:-1]}[{location[-1]}]"
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Start with a checkpoint: drain what is there and stop, or run every ``interval``."""
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -63,7 +67,12 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def start_ingest_stream(
-    feed: DataFrame, target: str, quarantine: str, checkpoint: str, available_now: bool = False
+    feed: DataFrame,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    available_now: bool = False,
+    interval: str = DEFAULT_INTERVAL,
 ) -> list[StreamingQuery]:
     """Store arriving page views under their local day key; quarantine rows without an instant.
 
@@ -81,8 +90,8 @@ def start_ingest_stream(
     )
     held = quarantined_feed(feed).writeStream.format("parquet").option("path", quarantine).outputMode("append")
     return [
-        _start(stored, f"{checkpoint}/stored", available_now),
-        _start(held, f"{checkpoint}/quarantine", available_now),
+        _start(stored, f"{checkpoint}/stored", available_now, interval),
+        _start(held, f"{checkpoint}/quarantine", available_now, interval),
     ]
 
 
@@ -104,10 +113,12 @@ def ingest_tracking_stream(spark: SparkSession, tables: str) -> DataFrame:
 # ---- keyed upsert -------------------------------------------------------------
 
 
-def start_upsert_changes(feed: DataFrame, changes: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_upsert_changes(
+    feed: DataFrame, changes: str, checkpoint: str, available_now: bool = False, interval: str = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Append arriving page views, keyed and with their ``seq``, to the change log."""
     writer = keyed_feed(feed).writeStream.format("parquet").option("path", changes).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)
 
 
 def current_store(base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -131,14 +142,16 @@ def stream_upsert_tracking(spark: SparkSession, tables: str) -> DataFrame:
 # ---- running counts -----------------------------------------------------------
 
 
-def start_running_counts(counts: DataFrame, changelog: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_running_counts(
+    counts: DataFrame, changelog: str, checkpoint: str, available_now: bool = False, interval: str = DEFAULT_INTERVAL
+) -> StreamingQuery:
     """Publish a streaming aggregation's changed totals, batch by batch, to a changelog."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changelog)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)
 
 
 def read_running_counts(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
