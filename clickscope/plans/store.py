@@ -85,11 +85,11 @@ def write_tracking_version(table: DataFrame, path: str) -> str:
 def tracking_key_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """Store keys held by more than one row, with how many distinct rows share them.
 
-    The rows are shuffled once, by key; both the per-row and the per-key
-    grouping then run inside that partitioning.
+    Two grouped passes, each combined map-side: copies per distinct row, then
+    rows and distinct rows per key. A key shared by a huge number of rows is
+    reduced before each shuffle instead of landing whole in one task.
     """
-    by_key = T.tracking(spark, tables).repartition(*STORE_KEY)
-    copies = by_key.groupBy(*TRACKING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = T.tracking(spark, tables).groupBy(*TRACKING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return (
         copies.groupBy(*STORE_KEY)
         .agg(F.sum("copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))

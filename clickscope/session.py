@@ -15,12 +15,22 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for: adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and turns joins whose side
 # proves small at run time into broadcast joins.
+#
+# For inputs of many terabytes, give the shuffle many partitions and let
+# adaptive execution merge them to the advisory size; running counts keep
+# their state in RocksDB so that state larger than memory spills to disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

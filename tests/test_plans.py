@@ -60,10 +60,19 @@ def test_top_k_limits_groups_before_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text
 
 
-def test_key_collisions_shuffle_once(spark, sf0001):
+@pytest.mark.parametrize(
+    "module,name",
+    [(store, "tracking_key_collisions"), (store, "dedupe_tracking"), (store, "upsert_tracking"), (traffic, "ip_user_fanout")],
+)
+def test_every_shuffle_is_pre_aggregated(spark, sf0001, module, name):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan_text(store.tracking_key_collisions(spark, sf0001))
+        text = plan_text(getattr(module, name)(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange hashpartitioning") == 1
+    lines = text.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        below = lines[i + 1]
+        assert "Aggregate(" in below and ("partial_" in below or "functions=[]" in below)
