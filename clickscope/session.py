@@ -35,7 +35,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "clickscope", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the recommended settings; ``conf`` overrides them."""
+    """A session with the recommended settings; ``conf`` overrides them.
+
+    When a session is already active (inside ``spark-submit`` or a notebook),
+    that session is returned as it is.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
