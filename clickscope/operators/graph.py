@@ -18,40 +18,41 @@ def bipartite_components(
     """Label every ``left`` node with the smallest ``left`` value of its component.
 
     ``edges`` holds one row per link between a ``left`` node and a ``right``
-    node (for example a visitor and an address). Each round moves labels
-    across the graph twice: every right node takes the smallest label of its
-    left neighbours, then every left node takes the smallest label of its
-    right neighbours (or keeps its own). Both steps are grouped minimums, which
-    Spark combines map-side, so an address shared by millions of visitors is
-    reduced before it is shuffled. Rounds stop when no label changes; the
-    number of rounds grows with the graph's diameter, not with its size.
-    Each round's labels are checkpointed, which keeps plans short and lets a
-    lost executor resume from the last round.
+    node (for example a visitor and an address). Each round:
+
+    1. every right node takes the smallest label of its left neighbours, and
+       every left node the smallest label offered by its right neighbours;
+    2. every left node jumps to the label of its label (labels are left nodes
+       of the same component), which halves the length of label chains.
+
+    Both moves are grouped minimums or one-row-per-node lookups, and Spark
+    combines the minimums map-side, so an address shared by millions of
+    visitors is reduced before it is shuffled. Rounds stop when no label
+    changes; thanks to the jumps their number grows with the logarithm of the
+    graph's diameter. Each round's labels are checkpointed, which keeps plans
+    short and lets a lost executor resume from the last round.
 
     Returns ``(left, label)`` for every left node that has an edge.
     """
-    links = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    links = cut_lineage(links)
+    links = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     labels = cut_lineage(links.select("l").distinct().withColumn("lab", F.col("l")))
 
     for _ in range(max_rounds):
-        right_labels = (
-            links.join(labels, on="l", how="inner").groupBy("r").agg(F.min("lab").alias("rlab"))
+        right_labels = links.join(labels, on="l", how="inner").groupBy("r").agg(F.min("lab").alias("rlab"))
+        offered = links.join(right_labels, on="r", how="inner").groupBy("l").agg(F.min("rlab").alias("offer"))
+        spread = cut_lineage(
+            labels.join(offered, on="l", how="left").select(
+                "l", "lab", F.least("lab", F.coalesce("offer", "lab")).alias("new")
+            )
         )
-        offered = (
-            links.join(right_labels, on="r", how="inner").groupBy("l").agg(F.min("rlab").alias("offer"))
+        targets = spread.select(F.col("l").alias("new"), F.col("new").alias("jump"))
+        jumped = spread.join(targets, on="new", how="left").select(
+            "l", F.least("new", F.coalesce("jump", "new")).alias("new"), "lab"
         )
-        updated = (
-            labels.join(offered, on="l", how="left")
-            .select(
-                "l",
-                F.least(F.col("lab"), F.coalesce(F.col("offer"), F.col("lab"))).alias("lab"),
-                (F.col("offer") < F.col("lab")).alias("moved"),
-            )
+        updated = cut_lineage(
+            jumped.select("l", F.col("new").alias("lab"), (F.col("new") < F.col("lab")).alias("moved"))
         )
-        updated = cut_lineage(updated)
+        labels = updated.drop("moved")
         if updated.where(F.col("moved")).limit(1).count() == 0:
-            labels = updated
             break
-        labels = updated.drop("moved")
     return labels.select(F.col("l").alias(left), F.col("lab").alias(label))

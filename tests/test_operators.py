@@ -175,3 +175,13 @@ def test_merchant_join_counts_repeated_lines(spark):
     assert tuple(summarize_merchant_clicks(joined).first()) == (2, 6)
     empty = lines.where(F.lit(False))
     assert tuple(summarize_merchant_clicks(merchant_product_clicks_of(clicks, empty)).first()) == (0, 0)
+
+
+def test_bipartite_components_on_a_long_chain(spark):
+    edges = []
+    for i in range(40):
+        edges += [(f"u{i:02d}", f"ip{i}"), (f"u{i + 1:02d}", f"ip{i}")]
+    edges.reverse()
+    df = spark.createDataFrame(edges, "user_id string, ip string")
+    got = {r["user_id"]: r["component"] for r in bipartite_components(df, "user_id", "ip").collect()}
+    assert got == {f"u{i:02d}": "u00" for i in range(41)}
