@@ -260,3 +260,55 @@ __all__ = [
     "user_search_terms",
     "user_search_terms_all_days",
 ]
+
+
+def zero_click_search_terms(spark: SparkSession, tables: str, base_url: str = SITE_ORIGIN) -> DataFrame:
+    """Per day and term: searches in a session, and those after which the session clicked no product that day.
+
+    A search counts as zero-click when its session has no product click later
+    than the search on the same day key. The latest click per (day, session)
+    is a grouped maximum combined map-side; the searches are joined to it.
+    Searches without a session id are left out.
+    """
+    from clickscope.functions import is_product_click
+
+    rows = T.tracking(spark, tables).where(F.col("session_id").isNotNull())
+    last_click = (
+        rows.where(is_product_click("uri"))
+        .groupBy("year_month", "session_id")
+        .agg(F.max("at").alias("last_click_at"))
+    )
+    searches = with_terms(rows, base_url).select("year_month", "session_id", "at", "term")
+    return (
+        searches.join(last_click, on=["year_month", "session_id"], how="left")
+        .groupBy("year_month", "term")
+        .agg(
+            F.count(F.lit(1)).alias("searches"),
+            F.count_if(
+                F.col("last_click_at").isNull() | (F.col("last_click_at") <= F.col("at"))
+            ).alias("zero_click_searches"),
+        )
+    )
+
+
+def search_category_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and category id: search-page hits whose query sits under ``cat-<digits>/``.
+
+    The URL must have the search-page shape of ``search_phrase``; the id is the
+    digits of its leading ``cat-`` segment (possibly empty).
+    """
+    from clickscope.functions.urls import SEARCH_PAGE_PATTERN
+
+    uri = F.col("uri")
+    captured = F.regexp_extract(uri, SEARCH_PAGE_PATTERN, 1)
+    shaped = uri.endswith(".htm") & uri.contains("/s/cat-") & uri.rlike(SEARCH_PAGE_PATTERN)
+    category = F.when(
+        shaped & captured.rlike("^cat-[0-9]*/"), F.regexp_extract(captured, "^cat-([0-9]*)/", 1)
+    )
+    return (
+        T.tracking(spark, tables)
+        .select("year_month", category.alias("category"))
+        .where(F.col("category").isNotNull())
+        .groupBy("year_month", "category")
+        .agg(F.count(F.lit(1)).alias("searches"))
+    )

@@ -210,3 +210,19 @@ def log_count(result: DataFrame, what: str) -> int:
     value = result.first()[0]
     log.info("%s: %s", what, value)
     return value
+
+
+# Host of an absolute URL: after "scheme://" and any "user@", up to "/", "?", "#" or ":".
+REFERER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def referer_hosts_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and referring host: hits and distinct visitors; null host for no or non-URL referrers."""
+    referer = F.col("referer")
+    host = F.when(referer.rlike(REFERER_HOST_PATTERN), F.lower(F.regexp_extract(referer, REFERER_HOST_PATTERN, 1)))
+    return (
+        T.tracking(spark, tables)
+        .select("year_month", host.alias("referer_host"), "user_id")
+        .groupBy("year_month", "referer_host")
+        .agg(_hits(), F.count_distinct("user_id").alias("users"))
+    )
