@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions import is_product_click, product_id
@@ -29,14 +29,25 @@ DEFAULT_MERCHANT = 1
 _LINE_SPACE = " \t\r\n"
 
 
-def clicks(tracking: DataFrame) -> DataFrame:
-    """Product clicks with their ``product_id``."""
-    return tracking.where(is_product_click("uri")).withColumn("product_id", product_id("uri"))
+def clicks(tracking: DataFrame, predicate: Column | None = None) -> DataFrame:
+    """Product clicks with their ``product_id``.
 
+    ``predicate`` says which rows are clicks; by default, URLs ending with
+    ``/direct.htm``.
+    """
+    is_click = is_product_click("uri") if predicate is None else predicate
+    return tracking.where(is_click).withColumn("product_id", product_id("uri"))
 
-def product_click_counts_of(tracking: DataFrame, group_by: list[str] | None = None) -> DataFrame:
+
+def product_click_counts_of(
+    tracking: DataFrame, group_by: list[str] | None = None, predicate: Column | None = None
+) -> DataFrame:
     """Clicks per ``group_by`` + product id."""
-    return clicks(tracking).groupBy(*(group_by or []), "product_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return (
+        clicks(tracking, predicate)
+        .groupBy(*(group_by or []), "product_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
 
 
 def product_click_counts(spark: SparkSession, tables: str, day: int = DEFAULT_DAY) -> DataFrame:

@@ -153,6 +153,25 @@ def history_rows(counts: DataFrame, logged_at, web_id: int) -> DataFrame:
     )
 
 
+def write_search_history(
+    counts: DataFrame,
+    logged_at,
+    web_id: int = 1,
+    fmt: str = "parquet",
+    path: str | None = None,
+    options: dict[str, str] | None = None,
+) -> int:
+    """Append ``(term, searches)`` counts to the search-history table; returns the rows written.
+
+    Rows are ``(key_name, key_hash, total_count, date_log, web_id)``. A rerun
+    appends again; nothing is replaced. For a database, pass ``fmt="jdbc"``
+    and the connection in ``options``; partitions write in parallel batches.
+    """
+    from clickscope.sources import append_rows
+
+    return append_rows(history_rows(counts, logged_at, web_id), fmt=fmt, path=path, options=options)
+
+
 def daily_search_history(
     spark: SparkSession,
     tables: str,

@@ -185,3 +185,39 @@ def test_bipartite_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "user_id string, ip string")
     got = {r["user_id"]: r["component"] for r in bipartite_components(df, "user_id", "ip").collect()}
     assert got == {f"u{i:02d}": "u00" for i in range(41)}
+
+
+def test_tagging_steps_add_one_column(spark):
+    from clickscope.operators import (
+        assign_day_key,
+        count_hits,
+        encode_search_phrases,
+        extract_product_ids,
+        extract_search_phrases,
+        extract_search_terms,
+        hash_keywords,
+        label_event_times,
+    )
+
+    t0 = dt.datetime(2015, 2, 28, 17, 0, tzinfo=UTC)
+    df = tracking_rows(spark, [{"year_month": 20150301, "at": t0, "uri": f"/t?uri={B}/s/Red+Widget.htm"}])
+    row = label_event_times(extract_product_ids(extract_search_phrases(extract_search_terms(df)))).first()
+    assert (row["term"], row["phrase"], row["product_id"], row["at_label"]) == ("Red", "red+widget", "s", "2015-3-1 0:0:0+0700")
+    events = df.drop("year_month")
+    assert assign_day_key(events).columns == [f.name for f in TRACKING.fields]
+    assert assign_day_key(events).first()["year_month"] == 20150301
+    kw = spark.createDataFrame([("red widget",)], "keyword string")
+    assert tuple(encode_search_phrases(hash_keywords(kw)).first()) == ("red widget", 1232630963, "red+widget")
+    assert count_hits(df.where(F.lit(False))).first()["hits"] == 0
+
+
+def test_write_search_history_appends(spark, tmp_path):
+    from clickscope.plans.search import write_search_history
+
+    counts = spark.createDataFrame([("tv", 2), ("", 1)], "term string, searches bigint")
+    target = str(tmp_path / "h")
+    logged = dt.datetime(2025, 6, 15, 2, tzinfo=dt.timezone(dt.timedelta(hours=7)))
+    assert write_search_history(counts, logged, path=target) == 2
+    assert write_search_history(counts, logged, path=target) == 2
+    back = spark.read.parquet(target)
+    assert back.count() == 4 and back.columns == ["key_name", "key_hash", "total_count", "date_log", "web_id"]
