@@ -39,7 +39,7 @@ def local_date(at: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Colu
 
 
 def date_key(d: Column) -> Column:
-    """``yyyyMMdd`` integer of a DATE column (the date is referenced once)."""
+    """``yyyyMMdd`` integer of a DATE column (the date is read once)."""
     return F.date_format(d, "yyyyMMdd").cast("int")
 
 

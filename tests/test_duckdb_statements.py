@@ -15,8 +15,8 @@ from clickscope.plans import (
     history,
     keywords,
     merchants,
-    reference_sql,
-    reference_sql_names,
+    duckdb_statement,
+    duckdb_statement_names,
     search,
     store,
     traffic,
@@ -36,19 +36,19 @@ STREAMING = {
     "stream_website_minute_hits",
     "stream_merchant_clicks",
 }
-NAMES = [n for n in reference_sql_names() if n not in STREAMING]
+NAMES = [n for n in duckdb_statement_names() if n not in STREAMING]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same_rows(JOBS[name](spark, sf001), reference_sql(name), sf001)
+def test_matches_duckdb_statement(spark, sf001, name):
+    assert_same_rows(JOBS[name](spark, sf001), duckdb_statement(name), sf001)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
-    assert_same_rows(JOBS[name](spark, odd), reference_sql(name), odd)
+def test_matches_duckdb_statement_on_odd_rows(spark, odd, name):
+    assert_same_rows(JOBS[name](spark, odd), duckdb_statement(name), odd)
 
 
 @pytest.mark.parametrize("name", sorted(STREAMING))
-def test_streaming_matches_reference_sql(spark, sf0001, name):
-    assert_same_rows(JOBS[name](spark, sf0001), reference_sql(name), sf0001)
+def test_streaming_matches_duckdb_statement(spark, sf0001, name):
+    assert_same_rows(JOBS[name](spark, sf0001), duckdb_statement(name), sf0001)

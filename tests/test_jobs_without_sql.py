@@ -8,11 +8,11 @@ import math
 from pyspark.sql import functions as F
 
 from clickscope.plans import approx, behavior, keywords, store
-from clickscope.plans import reference_sql
+from clickscope.plans import duckdb_statement
 from tests.compare import duck_rows
 from tests.test_operators import union_find
 
-TERM_SQL = reference_sql("tag_search_terms")
+TERM_SQL = duckdb_statement("tag_search_terms")
 
 
 def test_user_ip_components_match_union_find(spark, sf001):
@@ -58,7 +58,7 @@ def test_approx_distinct_ips_per_term_within_bounds(spark, sf001):
 
 def test_approx_distinct_phrases_within_bounds(spark, sf001):
     exact = {r[0]: (r[1], r[2]) for r in duck_rows(
-        "SELECT year_month, count(*), count(DISTINCT phrase) FROM (" + reference_sql("tag_search_phrases")
+        "SELECT year_month, count(*), count(DISTINCT phrase) FROM (" + duckdb_statement("tag_search_phrases")
         + ") WHERE phrase IS NOT NULL GROUP BY ALL",
         sf001,
     )[1]}
@@ -107,7 +107,7 @@ def test_upsert_tracking_laws(spark, sf001):
     merged = store.upsert_tracking(spark, sf001)
     assert merged.groupBy("year_month", "at").count().where("count > 1").count() == 0
     _, feed_rows = duck_rows(
-        reference_sql("ingest_tracking_batch").replace('SELECT ', 'SELECT seq, ', 1), sf001
+        duckdb_statement("ingest_tracking_batch").replace('SELECT ', 'SELECT seq, ', 1), sf001
     )
     latest = {}
     for r in feed_rows:
