@@ -1,10 +1,13 @@
 """Jobs whose result no single SQL statement states: checked against exact
-figures, brute-force versions and their own laws over the sf0.01 tables."""
+figures, brute-force versions and their own laws, over the sf0.01 tables and
+the small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickscope.plans import approx, behavior, keywords, store
@@ -15,24 +18,29 @@ from tests.test_operators import union_find
 TERM_SQL = duckdb_statement("tag_search_terms")
 
 
-def test_user_ip_components_match_union_find(spark, sf001):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, sf001):
+    return os.path.join(os.path.dirname(sf001), request.param)
+
+
+def test_user_ip_components_match_union_find(spark, tables):
     _, edges = duck_rows(
         "SELECT DISTINCT user_id, ip FROM tracking WHERE user_id IS NOT NULL AND user_id <> '' AND ip IS NOT NULL",
-        sf001,
+        tables,
     )
-    _, users = duck_rows("SELECT DISTINCT user_id FROM tracking WHERE user_id IS NOT NULL AND user_id <> ''", sf001)
+    _, users = duck_rows("SELECT DISTINCT user_id FROM tracking WHERE user_id IS NOT NULL AND user_id <> ''", tables)
     expected = union_find(edges)
     expected.update({u: u for (u,) in users if u not in expected})
-    got = {r["user_id"]: r["component"] for r in behavior.user_ip_components(spark, sf001).collect()}
+    got = {r["user_id"]: r["component"] for r in behavior.user_ip_components(spark, tables).collect()}
     assert got == expected
 
 
-def test_approx_distinct_users_within_bounds(spark, sf001):
+def test_approx_distinct_users_within_bounds(spark, tables):
     _, exact = duck_rows(
-        "SELECT year_month, website_id, count(*), count(DISTINCT user_id) FROM tracking GROUP BY ALL", sf001
+        "SELECT year_month, website_id, count(*), count(DISTINCT user_id) FROM tracking GROUP BY ALL", tables
     )
     exact = {(r[0], r[1]): (r[2], r[3]) for r in exact}
-    got = approx.approx_distinct_users_per_website_day(spark, sf001).collect()
+    got = approx.approx_distinct_users_per_website_day(spark, tables).collect()
     assert len(got) == len(exact)
     for r in got:
         hits, users = exact[(r["year_month"], r["website_id"])]
@@ -41,14 +49,14 @@ def test_approx_distinct_users_within_bounds(spark, sf001):
         assert (r["users_est"] == 0) == (users == 0)
 
 
-def test_approx_distinct_ips_per_term_within_bounds(spark, sf001):
+def test_approx_distinct_ips_per_term_within_bounds(spark, tables):
     _, exact = duck_rows(
         f"SELECT year_month, term, count(*), count(DISTINCT ip) FROM ({TERM_SQL.replace('uri, ', 'uri, ip, ', 1)}) "
         "WHERE term IS NOT NULL GROUP BY ALL",
-        sf001,
+        tables,
     )
     exact = {(r[0], r[1]): (r[2], r[3]) for r in exact}
-    got = approx.approx_distinct_ips_per_term(spark, sf001).collect()
+    got = approx.approx_distinct_ips_per_term(spark, tables).collect()
     assert len(got) == len(exact)
     for r in got:
         searches, ips = exact[(r["year_month"], r["term"])]
@@ -56,25 +64,25 @@ def test_approx_distinct_ips_per_term_within_bounds(spark, sf001):
         assert abs(r["ips_est"] - ips) <= 0.05 * ips
 
 
-def test_approx_distinct_phrases_within_bounds(spark, sf001):
+def test_approx_distinct_phrases_within_bounds(spark, tables):
     exact = {r[0]: (r[1], r[2]) for r in duck_rows(
         "SELECT year_month, count(*), count(DISTINCT phrase) FROM (" + duckdb_statement("tag_search_phrases")
         + ") WHERE phrase IS NOT NULL GROUP BY ALL",
-        sf001,
+        tables,
     )[1]}
-    for r in approx.approx_distinct_phrases_per_day(spark, sf001).collect():
+    for r in approx.approx_distinct_phrases_per_day(spark, tables).collect():
         hits, phrases = exact[r["year_month"]]
         assert r["hits"] == hits and abs(r["phrases_est"] - phrases) <= 0.05 * phrases
 
 
-def test_approx_ip_hit_quantiles_within_rank_error(spark, sf001):
+def test_approx_ip_hit_quantiles_within_rank_error(spark, tables):
     _, rows = duck_rows(
         "SELECT year_month, website_id, list(n ORDER BY n) FROM (SELECT year_month, website_id, ip, count(*) AS n "
         "FROM tracking WHERE website_id IS NOT NULL AND ip IS NOT NULL GROUP BY ALL) GROUP BY ALL",
-        sf001,
+        tables,
     )
     exact = {(r[0], r[1]): r[2] for r in rows}
-    got = approx.approx_ip_hit_quantiles(spark, sf001).collect()
+    got = approx.approx_ip_hit_quantiles(spark, tables).collect()
     assert len(got) == len(exact)
     for r in got:
         hits = exact[(r["year_month"], r["website_id"])]
@@ -86,14 +94,14 @@ def test_approx_ip_hit_quantiles_within_rank_error(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
-def test_approx_top_terms_within_bounds(spark, sf001):
+def test_approx_top_terms_within_bounds(spark, tables):
     _, counts = duck_rows(
-        f"SELECT term, count(*) FROM ({TERM_SQL}) WHERE term IS NOT NULL GROUP BY term", sf001
+        f"SELECT term, count(*) FROM ({TERM_SQL}) WHERE term IS NOT NULL GROUP BY term", tables
     )
     exact = dict(counts)
     total = sum(exact.values())
     twentieth = sorted(exact.values(), reverse=True)[19]
-    got = {r["term"]: r["searches_est"] for r in approx.approx_top_search_terms(spark, sf001).collect()}
+    got = {r["term"]: r["searches_est"] for r in approx.approx_top_search_terms(spark, tables).collect()}
     assert len(got) == 20
     for term, est in got.items():
         assert abs(est - exact[term]) <= 0.001 * total
@@ -103,11 +111,11 @@ def test_approx_top_terms_within_bounds(spark, sf001):
             assert term in got
 
 
-def test_upsert_tracking_laws(spark, sf001):
-    merged = store.upsert_tracking(spark, sf001)
+def test_upsert_tracking_laws(spark, tables):
+    merged = store.upsert_tracking(spark, tables)
     assert merged.groupBy("year_month", "at").count().where("count > 1").count() == 0
     _, feed_rows = duck_rows(
-        duckdb_statement("ingest_tracking_batch").replace('SELECT ', 'SELECT seq, ', 1), sf001
+        duckdb_statement("ingest_tracking_batch").replace('SELECT ', 'SELECT seq, ', 1), tables
     )
     latest = {}
     for r in feed_rows:
@@ -119,7 +127,7 @@ def test_upsert_tracking_laws(spark, sf001):
         row = got.get((day, _utc_naive(at)))
         assert row is not None
         assert row[2:] == tuple(r[3:])
-    _, stored_keys = duck_rows('SELECT count(*) FROM (SELECT DISTINCT year_month, "at" FROM tracking)', sf001)
+    _, stored_keys = duck_rows('SELECT count(*) FROM (SELECT DISTINCT year_month, "at" FROM tracking)', tables)
     assert merged.count() >= stored_keys[0][0]
 
 
@@ -129,22 +137,22 @@ def _utc_naive(ts):
     return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def test_append_keywords_ids_are_new_and_distinct(spark, sf001):
-    rows = keywords.append_keywords(spark, sf001).collect()
-    _, top = duck_rows("SELECT max(id) FROM keywords", sf001)
+def test_append_keywords_ids_are_new_and_distinct(spark, tables):
+    rows = keywords.append_keywords(spark, tables).collect()
+    _, top = duck_rows("SELECT max(id) FROM keywords", tables)
     ids = [r["id"] for r in rows]
     assert len(ids) == len(set(ids)) and min(ids) > top[0][0]
 
 
-def test_crawler_scores_flag_the_crawler(spark, sf001):
-    scores = behavior.crawler_ip_detection(spark, sf001)
+def test_crawler_scores_flag_the_crawler(spark, tables):
+    scores = behavior.crawler_ip_detection(spark, tables)
     top = scores.orderBy(F.col("crawler_score").desc()).first()
     assert top["ip"] == "198.51.100.23" and top["is_crawler"]
     assert scores.where((F.col("crawler_score") < 0) | (F.col("crawler_score") > 1)).count() == 0
 
 
-def test_term_demand_forecast_shape(spark, sf001):
-    fc = behavior.term_demand_forecast(spark, sf001)
+def test_term_demand_forecast_shape(spark, tables):
+    fc = behavior.term_demand_forecast(spark, tables)
     per_term = fc.groupBy("term").agg(F.count("*").alias("n"), F.min("forecast_searches").alias("lo"))
     assert per_term.where("n <> 7 OR lo < 0").count() == 0
     assert fc.select("forecast_day").distinct().count() == 7
