@@ -13,9 +13,11 @@ from clickscope.functions.timekeys import (
 )
 from clickscope.functions.urls import (
     encode_phrase,
+    has_search_term,
     is_product_click,
     is_search_hit,
     product_id,
+    search_page_query,
     search_phrase,
     search_term,
 )
@@ -24,6 +26,7 @@ __all__ = [
     "date_key",
     "day_key_to_date",
     "encode_phrase",
+    "has_search_term",
     "is_product_click",
     "is_search_hit",
     "is_valid_day_key",
@@ -34,6 +37,7 @@ __all__ = [
     "local_time_label",
     "local_wall_clock_instant",
     "product_id",
+    "search_page_query",
     "search_phrase",
     "search_term",
 ]

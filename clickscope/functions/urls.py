@@ -18,6 +18,9 @@ _DELIM_CLASS = "".join("\\" + c if c in "\\^-[]&" else c for c in TERM_DELIMITER
 # Whole-URL shape of a search page: the last "/s/" wins, ".htm" must end the text.
 SEARCH_PAGE_PATTERN = r"\A.*/s/(.*)\.htm\z"
 
+# Characters that Java's "." does not match: \n, \r, U+0085, U+2028, U+2029.
+_LINE_TERMINATORS = "[\\n\\r\\u0085\\u2028\\u2029]"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,6 +36,21 @@ def is_search_hit(uri: Column | str, base_url: str = SITE_ORIGIN) -> Column:
     return _col(uri).contains(f"{base_url}/s/")
 
 
+def _term_text(uri: Column | str, base_url: str) -> tuple[Column, Column]:
+    """Position of the first search marker, and the text after it up to the next marker."""
+    u = _col(uri)
+    marker = search_marker(base_url)
+    pos = F.instr(u, marker)
+    tail = F.substring_index(F.substr(u, pos + F.lit(len(marker))), marker, 1)
+    return pos, tail
+
+
+def has_search_term(uri: Column | str, base_url: str = SITE_ORIGIN) -> Column:
+    """True when ``search_term`` is not null; false for a null URL. Cheaper than the term itself."""
+    pos, tail = _term_text(uri, base_url)
+    return F.coalesce((pos > 0) & tail.rlike(f"[^{_DELIM_CLASS}]"), F.lit(False))
+
+
 def search_term(uri: Column | str, base_url: str = SITE_ORIGIN) -> Column:
     """First token of a wrapped search request, case kept, or null.
 
@@ -41,15 +59,27 @@ def search_term(uri: Column | str, base_url: str = SITE_ORIGIN) -> Column:
     marker is absent or that text holds no character other than delimiters; a
     text that starts with a delimiter gives the empty term.
     """
-    u = _col(uri)
-    marker = search_marker(base_url)
-    pos = F.instr(u, marker)
-    rest = F.substr(u, pos + F.lit(len(marker)))
-    tail = F.substring_index(rest, marker, 1)
+    pos, tail = _term_text(uri, base_url)
     term = F.regexp_extract(tail, f"^[^{_DELIM_CLASS}]*", 0)
     return F.when((pos > 0) & tail.rlike(f"[^{_DELIM_CLASS}]"), term)
 
 
+def search_page_query(uri: Column | str) -> Column:
+    """The ``(.*)`` of ``.*/s/(.*)\\.htm`` when it matches the entire URL, else null.
+
+    Java's ``.`` matches anything but a line terminator, so the whole-URL match
+    exists exactly when the URL ends with ``.htm``, contains ``/s/`` and holds
+    no line terminator; greedy matching makes the capture the text between the
+    last ``/s/`` and the final ``.htm``. Written with literal string functions,
+    so no regular expression runs over the (possibly long) URL.
+    """
+    u = _col(uri)
+    after_last = F.substring_index(u, "/s/", -1)
+    captured = F.substr(after_last, F.lit(1), F.length(after_last) - F.lit(len(".htm")))
+    shaped = u.endswith(".htm") & u.contains("/s/") & ~u.rlike(_LINE_TERMINATORS)
+    return F.when(shaped, captured)
+
+
 def search_phrase(uri: Column | str) -> Column:
     """Whole query of a search-page URL, lower-cased, or null.
 
@@ -58,12 +88,8 @@ def search_phrase(uri: Column | str) -> Column:
     the text before the next ``/`` is kept, and it is lower-cased last. Nothing
     is URL-decoded.
     """
-    u = _col(uri)
-    captured = F.regexp_extract(u, SEARCH_PAGE_PATTERN, 1)
-    no_category = F.regexp_replace(captured, r"^cat-[0-9]*/", "")
-    phrase = F.lower(F.substring_index(no_category, "/", 1))
-    shaped = u.endswith(".htm") & u.contains("/s/")
-    return F.when(shaped & u.rlike(SEARCH_PAGE_PATTERN), phrase)
+    no_category = F.regexp_replace(search_page_query(uri), r"^cat-[0-9]*/", "")
+    return F.lower(F.substring_index(no_category, "/", 1))
 
 
 def product_id(uri: Column | str) -> Column:

@@ -16,6 +16,7 @@ from clickscope.config import SITE_ORIGIN, VISIT_GAP_MINUTES
 from clickscope.functions import (
     date_key,
     day_key_to_date,
+    has_search_term,
     is_product_click,
     is_valid_day_key,
     local_hour,
@@ -42,7 +43,7 @@ def session_summary(spark: SparkSession, tables: str, base_url: str = SITE_ORIGI
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
             F.count_distinct("user_id").alias("users"),
-            F.count_if(search_term("uri", base_url).isNotNull()).alias("searches"),
+            F.count_if(has_search_term("uri", base_url)).alias("searches"),
             F.count_if(is_product_click("uri")).alias("clicks"),
         )
     )
@@ -52,7 +53,7 @@ def search_then_click_sessions(spark: SparkSession, tables: str, base_url: str =
     """Sessions with a click after their first search: time of that search and of the first later click."""
     rows = _sessions(spark, tables)
     first_search = (
-        rows.where(search_term("uri", base_url).isNotNull())
+        rows.where(has_search_term("uri", base_url))
         .groupBy("session_id")
         .agg(F.min("at").alias("first_search_at"))
     )
@@ -75,7 +76,7 @@ def daily_search_click_funnel(spark: SparkSession, tables: str, base_url: str =
         _sessions(spark, tables)
         .groupBy("year_month", "session_id")
         .agg(
-            F.min(F.when(search_term("uri", base_url).isNotNull(), F.col("at"))).alias("first_search"),
+            F.min(F.when(has_search_term("uri", base_url), F.col("at"))).alias("first_search"),
             F.max(F.when(is_product_click("uri"), F.col("at"))).alias("last_click"),
             F.max(is_product_click("uri")).alias("clicked"),
         )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickscope.config import LOCAL_OFFSET_HOURS, SITE_ORIGIN
 from clickscope.functions import (
     day_key_to_date,
+    has_search_term,
     is_valid_day_key,
     java_string_hash,
     local_wall_clock_instant,
@@ -39,8 +40,8 @@ def with_terms(tracking: DataFrame, base_url: str = SITE_ORIGIN) -> DataFrame:
     """Search hits with a readable term: ``term`` added, rows without one dropped."""
     return (
         filter_search_hits(tracking, base_url)
+        .where(has_search_term("uri", base_url))
         .withColumn("term", search_term("uri", base_url))
-        .where(F.col("term").isNotNull())
     )
 
 
@@ -316,14 +317,10 @@ def search_category_counts(spark: SparkSession, tables: str) -> DataFrame:
     The URL must have the search-page shape of ``search_phrase``; the id is the
     digits of its leading ``cat-`` segment (possibly empty).
     """
-    from clickscope.functions.urls import SEARCH_PAGE_PATTERN
+    from clickscope.functions import search_page_query
 
-    uri = F.col("uri")
-    captured = F.regexp_extract(uri, SEARCH_PAGE_PATTERN, 1)
-    shaped = uri.endswith(".htm") & uri.contains("/s/cat-") & uri.rlike(SEARCH_PAGE_PATTERN)
-    category = F.when(
-        shaped & captured.rlike("^cat-[0-9]*/"), F.regexp_extract(captured, "^cat-([0-9]*)/", 1)
-    )
+    captured = search_page_query("uri")
+    category = F.when(captured.rlike("^cat-[0-9]*/"), F.regexp_extract(captured, "^cat-([0-9]*)/", 1))
     return (
         T.tracking(spark, tables)
         .select("year_month", category.alias("category"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.config import LOCAL_OFFSET_HOURS, SITE_ORIGIN
-from clickscope.functions import is_product_click, local_hour, local_time_label, search_term
+from clickscope.functions import has_search_term, is_product_click, local_hour, local_time_label
 from clickscope.operators import (
     filter_day,
     filter_time_range,
@@ -131,7 +131,7 @@ def website_daily_traffic(spark: SparkSession, tables: str, base_url: str = SITE
             _hits(),
             F.count_distinct("ip").alias("ips"),
             F.count_distinct("user_id").alias("users"),
-            F.count_if(search_term("uri", base_url).isNotNull()).alias("searches"),
+            F.count_if(has_search_term("uri", base_url)).alias("searches"),
             F.count_if(is_product_click("uri")).alias("clicks"),
         )
     )
@@ -177,7 +177,7 @@ def user_daily_summary(spark: SparkSession, tables: str, base_url: str = SITE_OR
         .agg(
             _hits(),
             F.count_distinct("uri").alias("distinct_uris"),
-            F.count_if(search_term("uri", base_url).isNotNull()).alias("searches"),
+            F.count_if(has_search_term("uri", base_url)).alias("searches"),
             F.count_if(is_product_click("uri")).alias("clicks"),
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),

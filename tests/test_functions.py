@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -190,3 +191,35 @@ def test_valid_day_keys(spark):
 def test_encode_phrase(spark):
     got = one_column(spark, ["red widget", " a  b&c\t", None], "s string", encode_phrase("s"))
     assert got == ["red+widget", "+a++b&c\t", None]
+
+
+_JAVA_DOT = "[^\n\r\x85\u2028\u2029]"
+_PAGE = re.compile(rf"{_JAVA_DOT}*/s/({_JAVA_DOT}*)\.htm")
+
+
+def python_phrase(uri):
+    if uri is None:
+        return None
+    m = _PAGE.fullmatch(uri)
+    if not m:
+        return None
+    return re.sub(r"^cat-[0-9]*/", "", m.group(1)).split("/")[0].lower()
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(
+        st.one_of(
+            st.none(),
+            st.lists(
+                st.sampled_from(["/s/", ".htm", "cat-", "12", "/", "s", "a", "Đ", "\n", "\r", " ", "?p=1", "+"]),
+                max_size=8,
+            ).map("".join),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_search_phrase_matches_java_regex(spark, uris):
+    got = one_column(spark, uris, "s string", search_phrase("s"))
+    assert got == [python_phrase(u) for u in uris]
