@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.session import cut_lineage
+
 _BUCKET = "_asof_bucket"
 _BUCKET_MAX = "_asof_bucket_max"
 _CARRY = "_asof_carry"
@@ -35,6 +37,8 @@ def latest_before(
     out: str,
     strict: bool = True,
     bucket_us: int = HOUR_US,
+    keep_bucket: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same ``by`` group whose
     ``order_us`` is earlier (``strict``) or earlier-or-equal than this row's.
@@ -42,9 +46,24 @@ def latest_before(
     ``order_us`` is a bigint time line in microseconds; ``value`` is a bigint
     that is null on rows that do not contribute. ``by`` columns must be
     non-null. ``out`` is null when no earlier contributing row exists.
+
+    With ``keep_bucket`` the bucket column stays on the result; a following
+    call with the same ``by`` and ``bucket_us`` then reuses it, and with it the
+    partitioning of the rows, so the rows are not shuffled again.
+
+    The rows feed two branches (the per-bucket table and the row windows).
+    With ``materialize`` they are checkpointed first, in the shared
+    checkpoint folder, so an expensive input (for example the result of an
+    earlier look-back) is computed once rather than once per branch; the
+    checkpoint keeps the rows' partitioning.
     """
-    bucket = ((F.col(order_us) - F.pmod(F.col(order_us), F.lit(bucket_us))) / F.lit(bucket_us)).cast("bigint")
-    keyed = rows.withColumn(_BUCKET, bucket)
+    if _BUCKET in rows.columns:
+        keyed = rows
+    else:
+        bucket = ((F.col(order_us) - F.pmod(F.col(order_us), F.lit(bucket_us))) / F.lit(bucket_us)).cast("bigint")
+        keyed = rows.withColumn(_BUCKET, bucket)
+    if materialize:
+        keyed = cut_lineage(keyed)
 
     per_bucket = keyed.groupBy(*by, _BUCKET).agg(F.max(value).alias(_BUCKET_MAX))
     earlier_buckets = (
@@ -59,8 +78,9 @@ def latest_before(
         .orderBy(order_us)
         .rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
     )
-    return (
+    result = (
         keyed.join(carry, on=[*by, _BUCKET], how="inner")
         .withColumn(out, F.greatest(F.max(value).over(in_bucket), F.col(_CARRY)))
-        .drop(_BUCKET, _CARRY)
+        .drop(_CARRY)
     )
+    return result if keep_bucket else result.drop(_BUCKET)

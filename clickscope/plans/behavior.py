@@ -145,7 +145,7 @@ def sessionize_by_inactivity(
         .groupBy("user_id", F.unix_micros("at").alias("t"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    with_prev = latest_before(instants, ["user_id"], "t", "t", "prev_t", strict=True)
+    with_prev = latest_before(instants, ["user_id"], "t", "t", "prev_t", strict=True, keep_bucket=True)
     starts = with_prev.withColumn(
         "start_t",
         F.when(
