@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution coalesces small
@@ -77,7 +78,14 @@ def cut_lineage(df):
 
     Used by iterative jobs so that each round's plan does not grow with the
     number of rounds, and so that a lost executor re-reads the last round
-    instead of recomputing all of them.
+    instead of recomputing all of them. The rows are held in executor memory
+    (spilling to disk) while they are written, because writing a checkpoint
+    otherwise computes them a second time; the hold is released once the
+    checkpoint exists.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
