@@ -61,15 +61,33 @@ def ingest_tracking(feed: DataFrame, target: str, quarantine: str) -> dict[str,
     return {"stored": stored, "quarantined": held}
 
 
+def merge_into_store(store: DataFrame, updates: DataFrame, store_is_keyed: bool = False) -> DataFrame:
+    """The store after applying keyed ``updates`` (with ``seq``), the highest ``seq`` winning.
+
+    A store that may hold several rows per key (as loaded rows do) is reduced
+    to one row per key everywhere, in one aggregation combined map-side.
+
+    A store already keyed (``store_is_keyed``, e.g. the result of an earlier
+    merge) is merged day by day: the key starts with the day, so updates can
+    only change the days they carry. Rows of other days pass through
+    untouched, with no shuffle: they are kept by an anti-join against the
+    updated days, a table of one row per calendar day that is broadcast. Only
+    the updated days go through the aggregation; when the store is
+    partitioned by day, dynamic partition pruning limits that read to those
+    days.
+    """
+    if not store_is_keyed:
+        return upsert_by_key(store, updates, STORE_KEY, "seq", TRACKING_COLUMNS)
+    days = F.broadcast(updates.select("year_month").distinct())
+    untouched = store.join(days, on="year_month", how="left_anti").select(*TRACKING_COLUMNS)
+    affected = store.join(days, on="year_month", how="left_semi")
+    merged = upsert_by_key(affected, updates, STORE_KEY, "seq", TRACKING_COLUMNS)
+    return untouched.unionByName(merged)
+
+
 def upsert_tracking(spark: SparkSession, tables: str) -> DataFrame:
     """The store after merging the feed under the key (day, instant), last delivery winning."""
-    return upsert_by_key(
-        T.tracking(spark, tables),
-        keyed_feed(T.tracking_feed(spark, tables)),
-        STORE_KEY,
-        "seq",
-        TRACKING_COLUMNS,
-    )
+    return merge_into_store(T.tracking(spark, tables), keyed_feed(T.tracking_feed(spark, tables)))
 
 
 def dedupe_tracking(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickscope.config import SITE_ORIGIN
 from clickscope.functions import is_product_click, local_day_key, product_id, search_term
-from clickscope.operators import latest_per_key, upsert_by_key
-from clickscope.plans.store import STORE_KEY, keyed_feed, quarantined_feed
+from clickscope.operators import latest_per_key
+from clickscope.plans.store import keyed_feed, merge_into_store, quarantined_feed
 from clickscope.schema import TRACKING, TRACKING_COLUMNS, TRACKING_FEED
 from clickscope.sources import tables as T
 from clickscope.sources.tables import read_with_schema
@@ -127,7 +127,7 @@ def current_store(base: DataFrame, changes: DataFrame) -> DataFrame:
     Applying is a merge on read; arrival order of micro-batches does not
     matter, and a lower ``seq`` never replaces a higher one.
     """
-    return upsert_by_key(base, changes, STORE_KEY, "seq", TRACKING_COLUMNS)
+    return merge_into_store(base, changes)
 
 
 def stream_upsert_tracking(spark: SparkSession, tables: str) -> DataFrame:

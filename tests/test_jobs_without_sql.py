@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickscope.plans import approx, behavior, keywords, store
 from clickscope.plans import duckdb_statement
+from clickscope.sources.tables import read_table
 from tests.compare import duck_rows
 from tests.test_operators import union_find
 
@@ -158,3 +159,18 @@ def test_term_demand_forecast_shape(spark, tables):
     assert fc.select("forecast_day").distinct().count() == 7
     busiest = fc.groupBy("term").agg(F.sum("forecast_searches").alias("s")).orderBy(F.col("s").desc()).first()
     assert busiest["term"] == "tai"
+
+
+def test_day_scoped_merge_equals_full_merge_on_a_keyed_store(spark, tables):
+    from tests.compare import normalized
+
+    feed = store.keyed_feed(read_table(spark, tables, "tracking_feed"))
+    first, second = feed.where(F.col("seq") % 2 == 0), feed.where(F.col("seq") % 2 == 1)
+    keyed = store.merge_into_store(read_table(spark, tables, "tracking"), first)
+    full = store.merge_into_store(keyed, second)
+    scoped = store.merge_into_store(keyed, second, store_is_keyed=True)
+    key_counts = lambda df: sorted(map(tuple, df.groupBy("year_month", "at").count().collect()))
+    assert key_counts(scoped) == key_counts(full)
+    fed = second.select("year_month", "at").distinct()
+    on_fed = lambda df: normalized(map(tuple, df.join(fed, ["year_month", "at"], "left_semi").collect()))
+    assert on_fed(scoped) == on_fed(full)
