@@ -96,8 +96,15 @@ def dedupe_tracking(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_tracking_version(table: DataFrame, path: str) -> str:
-    """Write a derived store (de-duplicated, upserted) as a new day-partitioned version."""
-    return write_new_version(table, path, partition_by=["year_month"])
+    """Write a derived store (de-duplicated, upserted) as a new day-partitioned version.
+
+    Rows are range-partitioned on (day, instant) first: each file then holds
+    a contiguous stretch of time, so Parquet statistics on ``at`` let
+    time-range reads skip row groups, and a busy day is split over several
+    tasks and files instead of one.
+    """
+    clustered = table.repartitionByRange(*STORE_KEY).sortWithinPartitions(*STORE_KEY)
+    return write_new_version(clustered, path, partition_by=["year_month"])
 
 
 def tracking_key_collisions(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,3 +76,14 @@ def test_every_shuffle_is_pre_aggregated(spark, sf0001, module, name):
     for i in exchanges:
         below = lines[i + 1]
         assert "Aggregate(" in below and ("partial_" in below or "functions=[]" in below)
+
+
+def test_time_range_reaches_the_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(traffic.url_hits_in_range(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThan(at," in text and "LessThan(at," in text
+    assert "GreaterThanOrEqual(year_month,20250601)" in text and "LessThanOrEqual(year_month,20250630)" in text
+    assert "EqualTo(uri,http://shop.example/)" in text

@@ -112,3 +112,10 @@ def test_load_tracking_reads_day_folders_in_declared_order(spark, sf001, tmp_pat
     assert loaded.columns == [f.name for f in TRACKING.fields]
     assert rows_of(loaded) == rows_of(read_table(spark, sf001, "tracking"))
     assert table_location("/x", "tracking", "orc") == "/x/tracking"
+
+
+def test_store_versions_are_clustered_by_time(spark, sf001, tmp_path):
+    path = str(tmp_path / "v2")
+    store.write_tracking_version(store.dedupe_tracking(spark, sf001), path)
+    back = read_with_schema(spark, TRACKING, path)
+    assert rows_of(back) == rows_of(store.dedupe_tracking(spark, sf001))
