@@ -52,11 +52,12 @@ def ingest_tracking(feed: DataFrame, target: str, quarantine: str) -> dict[str,
 
     Creates the store if it is missing; existing days are only appended to.
     Rows without an instant go to ``quarantine`` with their reason. Returns
-    the number of rows stored and quarantined.
+    the number of rows stored and quarantined. The rows are range-partitioned
+    on (day, instant) before writing, so each task writes into few day folders
+    and each file covers a contiguous stretch of time.
     """
-    stored = append_rows(
-        keyed_feed(feed).select(*TRACKING_COLUMNS), path=target, partition_by=["year_month"]
-    )
+    rows = keyed_feed(feed).select(*TRACKING_COLUMNS).repartitionByRange(*STORE_KEY)
+    stored = append_rows(rows, path=target, partition_by=["year_month"])
     held = append_rows(quarantined_feed(feed), path=quarantine)
     return {"stored": stored, "quarantined": held}
 
