@@ -52,3 +52,8 @@ def test_matches_duckdb_statement_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", sorted(STREAMING))
 def test_streaming_matches_duckdb_statement(spark, sf0001, name):
     assert_same_rows(JOBS[name](spark, sf0001), duckdb_statement(name), sf0001)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMING))
+def test_streaming_matches_duckdb_statement_on_odd_rows(spark, odd, name):
+    assert_same_rows(JOBS[name](spark, odd), duckdb_statement(name), odd)
