@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 import sys
 
@@ -24,15 +25,22 @@ from clickscope.sources import append_rows, export_report
 
 log = logging.getLogger("clickscope")
 
+def _is_job(fn) -> bool:
+    """A job takes (spark, tables) and has defaults for everything else."""
+    if not inspect.isfunction(fn):
+        return False
+    params = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in params[:2]] == ["spark", "tables"] and all(
+        p.default is not inspect.Parameter.empty for p in params[2:]
+    )
+
+
 # Jobs that ``report`` can run, by name.
 JOBS = {
-    name: getattr(module, name)
+    name: fn
     for module in (search, traffic, merchants, history, keywords, store, behavior, approx)
-    for name in dir(module)
-    if not name.startswith("_")
-    and callable(getattr(module, name))
-    and getattr(getattr(module, name), "__module__", "") == module.__name__
-    and list(getattr(module, name).__code__.co_varnames[:2]) == ["spark", "tables"]
+    for name, fn in vars(module).items()
+    if not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__ and _is_job(fn)
 }
 
 
