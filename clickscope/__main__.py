@@ -25,6 +25,7 @@ from clickscope.sources import append_rows, export_report
 
 log = logging.getLogger("clickscope")
 
+
 def _is_job(fn) -> bool:
     """A job takes (spark, tables) and has defaults for everything else."""
     if not inspect.isfunction(fn):
