@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickscope.functions import encode_phrase, java_string_hash, search_phrase
 from clickscope.operators import assign_new_ids, filter_day, latest_per_key
 from clickscope.schema import KEYWORD_COLUMNS
+from clickscope.session import cut_lineage
 from clickscope.sources import tables as T
 from clickscope.sources.sinks import append_rows, write_new_version
 
@@ -58,9 +59,14 @@ def keyword_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def day_phrase_counts(tracking: DataFrame, day: int) -> DataFrame:
-    """One day's search phrases: ``(keyword, hash_value, count)``, one row per distinct phrase."""
-    return (
+def day_phrase_counts(tracking: DataFrame, day: int, materialize: bool = False) -> DataFrame:
+    """One day's search phrases: ``(keyword, hash_value, count)``, one row per distinct phrase.
+
+    With ``materialize`` the counts (one row per phrase of one day) are
+    checkpointed, so the jobs that use them several times - the update, the
+    insert and the two passes of id numbering - scan the day once.
+    """
+    counts = (
         filter_day(tracking, day)
         .select(search_phrase("uri").alias("keyword"))
         .where(F.col("keyword").isNotNull())
@@ -68,6 +74,7 @@ def day_phrase_counts(tracking: DataFrame, day: int) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
         .withColumn("hash_value", java_string_hash("keyword"))
     )
+    return cut_lineage(counts) if materialize else counts
 
 
 def _max_id(keywords: DataFrame):
@@ -84,7 +91,8 @@ def new_keyword_rows(keywords: DataFrame, counts: DataFrame, day: int) -> DataFr
 def append_keywords(spark: SparkSession, tables: str, day: int = DEFAULT_DAY) -> DataFrame:
     """The rows a bulk load of ``day``'s phrase counts adds to the keyword table."""
     keywords = T.keywords(spark, tables)
-    return new_keyword_rows(keywords, day_phrase_counts(T.tracking(spark, tables), day), day)
+    counts = day_phrase_counts(T.tracking(spark, tables), day, materialize=True)
+    return new_keyword_rows(keywords, counts, day)
 
 
 def append_keywords_to(rows: DataFrame, fmt: str = "parquet", path: str | None = None, options=None) -> int:
@@ -149,7 +157,7 @@ def merge_counts_marked(keywords: DataFrame, counts: DataFrame, day: int) -> Dat
 def merge_term_counts_into_keywords(spark: SparkSession, tables: str, day: int = DEFAULT_DAY) -> DataFrame:
     """The whole keyword table after upserting ``day``'s search-phrase counts."""
     keywords = T.keywords(spark, tables)
-    counts = day_phrase_counts(T.tracking(spark, tables), day)
+    counts = day_phrase_counts(T.tracking(spark, tables), day, materialize=True)
     return merge_counts_marked(keywords, counts, day).drop("_action")
 
 
