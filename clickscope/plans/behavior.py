@@ -240,71 +240,87 @@ def crawler_ip_detection(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def term_demand_forecast(
-    spark: SparkSession,
-    tables: str,
-    horizon_days: int = 7,
-    window_days: int = 28,
-    base_url: str = SITE_ORIGIN,
-) -> DataFrame:
-    """Next ``horizon_days`` daily searches per term, from history and recent page views.
-
-    Daily counts per term come from the search-history table (each day's last
-    run) and from page views for days the history does not cover. For every
-    term: level = mean daily count over the last ``window_days`` days (missing
-    days count as 0), trend = (mean of the last 7 days - mean of the 7 before)
-    / 7, each forecast day = max(0, level + trend * days ahead) times the
-    weekday factor of all searches (weekday mean / overall mean).
+def daily_term_counts(spark: SparkSession, tables: str, base_url: str = SITE_ORIGIN) -> DataFrame:
+    """Searches per term and calendar day ``d``, from history and page views.
+
+    The search-history table gives each day's last run (a run on day D counts
+    the searches of D - 1); page views give the days the history does not
+    cover. Day keys that are not real dates are left out.
     """
     from clickscope.plans.history import last_runs
     from clickscope.plans.search import term_counts
 
     logged = (
         last_runs(T.history_search(spark, tables))
-        .select(F.col("run_day").alias("year_month"), F.col("key_name").alias("term"), "total_count")
-        .groupBy("year_month", "term")
+        .groupBy(F.col("run_day").alias("run_day"), F.col("key_name").alias("term"))
         .agg(F.sum("total_count").alias("searches"))
-    )
-    # The history row of run day D counts the searches of the day before.
-    logged = logged.select(
-        date_key(F.date_sub(day_key_to_date("year_month"), 1)).alias("year_month"), "term", "searches"
+        .select(
+            date_key(F.date_sub(day_key_to_date("run_day"), 1)).alias("year_month"), "term", "searches"
+        )
     )
     observed = term_counts(
         T.tracking(spark, tables).where(is_valid_day_key("year_month")), ["year_month"], base_url
     )
     covered = logged.select("year_month").distinct()
-    daily = logged.unionByName(observed.join(covered, on="year_month", how="left_anti")).withColumn(
-        "d", day_key_to_date("year_month")
+    return (
+        logged.unionByName(observed.join(covered, on="year_month", how="left_anti"))
+        .select("term", day_key_to_date("year_month").alias("d"), F.col("searches").cast("bigint").alias("searches"))
     )
+
+
+def forecast_daily_counts(
+    daily: DataFrame,
+    horizon_days: int = 7,
+    window_days: int = 28,
+    weekday_factors: bool = False,
+    trend_weight: float = 0.0,
+) -> DataFrame:
+    """Forecast the ``horizon_days`` after the last day of ``(term, d, searches)``.
+
+    For every term the forecast is its level: the mean daily count over the
+    last ``window_days`` days, missing days counting as 0. Two optional
+    adjustments: ``trend_weight`` times the trend ((mean of the last 7 days -
+    mean of the 7 before) / 7) per day ahead, and weekday factors (weekday
+    mean / overall mean of all searches). Both are off by default: on the
+    stored data, holding out the last week, they raised the forecast error,
+    as the searches show no weekly pattern or trend. Every figure is a grouped
+    aggregate; the weekday factors (at most seven rows) are the only
+    broadcast table.
+    """
     last_day = daily.select(F.max("d")).scalar()
     recent = daily.where(F.col("d") > F.date_sub(last_day, window_days))
     age = F.datediff(last_day, F.col("d"))
+    week = F.sum(F.when(age < 7, F.col("searches")).otherwise(0))
+    week_before = F.sum(F.when((age >= 7) & (age < 14), F.col("searches")).otherwise(0))
     per_term = recent.groupBy("term").agg(
         (F.sum("searches") / F.lit(float(window_days))).alias("level"),
-        (
-            (F.sum(F.when(age < 7, F.col("searches")).otherwise(0)) - F.sum(F.when((age >= 7) & (age < 14), F.col("searches")).otherwise(0)))
-            / F.lit(49.0)
-        ).alias("trend"),
-    )
-    weekday = (
-        recent.groupBy(F.dayofweek("d").alias("dow"))
-        .agg(F.sum("searches").alias("s"), F.count_distinct("d").alias("days"))
-        .withColumn("mean", F.col("s") / F.col("days"))
+        ((week - week_before) / F.lit(49.0)).alias("trend"),
     )
-    overall = weekday.select((F.sum("s") / F.sum("days")).alias("m")).scalar()
-    factors = weekday.select("dow", (F.col("mean") / overall).alias("factor"))
     ahead = per_term.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).withColumn(
         "d", F.date_add(last_day, F.col("ahead"))
     )
-    return (
-        ahead.join(F.broadcast(factors), F.dayofweek("d") == F.col("dow"), how="left")
-        .select(
-            "term",
-            date_key(F.col("d")).alias("forecast_day"),
-            F.round(
-                F.greatest(F.lit(0.0), F.col("level") + F.col("trend") * F.col("ahead"))
-                * F.coalesce("factor", F.lit(1.0)),
-                3,
-            ).alias("forecast_searches"),
+    value = F.greatest(F.lit(0.0), F.col("level") + F.lit(trend_weight) * F.col("trend") * F.col("ahead"))
+    if weekday_factors:
+        weekday = (
+            recent.groupBy(F.dayofweek("d").alias("dow"))
+            .agg(F.sum("searches").alias("s"), F.count_distinct("d").alias("days"))
+            .withColumn("mean", F.col("s") / F.col("days"))
         )
+        overall = weekday.select((F.sum("s") / F.sum("days")).alias("m")).scalar()
+        factors = weekday.select("dow", (F.col("mean") / overall).alias("factor"))
+        ahead = ahead.join(F.broadcast(factors), F.dayofweek("d") == F.col("dow"), how="left")
+        value = value * F.coalesce("factor", F.lit(1.0))
+    return ahead.select(
+        "term", date_key(F.col("d")).alias("forecast_day"), F.round(value, 3).alias("forecast_searches")
     )
+
+
+def term_demand_forecast(
+    spark: SparkSession,
+    tables: str,
+    horizon_days: int = 7,
+    window_days: int = 28,
+    base_url: str = SITE_ORIGIN,
+) -> DataFrame:
+    """Next ``horizon_days`` daily searches per term, from history and recent page views."""
+    return forecast_daily_counts(daily_term_counts(spark, tables, base_url), horizon_days, window_days)

@@ -152,6 +152,24 @@ def test_crawler_scores_flag_the_crawler(spark, tables):
     assert scores.where((F.col("crawler_score") < 0) | (F.col("crawler_score") > 1)).count() == 0
 
 
+def test_forecast_beats_the_zero_forecast_on_a_held_out_week(spark, tables):
+    import datetime as dt
+
+    from clickscope.functions import date_key
+
+    daily = behavior.daily_term_counts(spark, tables)
+    last = daily.agg(F.max("d")).first()[0]
+    cut = last - dt.timedelta(days=7)
+    forecast = behavior.forecast_daily_counts(daily.where(F.col("d") <= F.lit(cut)), 7, 28)
+    held_out = daily.where(F.col("d") > F.lit(cut)).select("term", date_key(F.col("d")).alias("forecast_day"), "searches")
+    both = forecast.join(held_out, ["term", "forecast_day"], "full_outer").fillna(0, ["searches", "forecast_searches"])
+    err = both.agg(
+        F.sum(F.abs(F.col("forecast_searches") - F.col("searches"))).alias("forecast"),
+        F.sum("searches").alias("zero"),
+    ).first()
+    assert err["forecast"] < 0.7 * err["zero"]
+
+
 def test_term_demand_forecast_shape(spark, tables):
     fc = behavior.term_demand_forecast(spark, tables)
     per_term = fc.groupBy("term").agg(F.count("*").alias("n"), F.min("forecast_searches").alias("lo"))
