@@ -328,3 +328,39 @@ def search_category_counts(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("year_month", "category")
         .agg(F.count(F.lit(1)).alias("searches"))
     )
+
+
+def search_refinements(
+    spark: SparkSession, tables: str, within_minutes: int = 10, base_url: str = SITE_ORIGIN
+) -> DataFrame:
+    """How visitors rephrase: pairs (term, next_term) of a search and the session's next search.
+
+    Searches are distinct (session, instant, term). A search's next search is
+    the session's earliest search at a strictly later instant; when several
+    terms share that instant, each is a next term. A pair counts when the
+    terms differ and the next search follows within ``within_minutes``.
+    The look-ahead is the look-back operator run on negated time, so no
+    session is gathered into one task.
+    """
+    from clickscope.operators import latest_before
+
+    searches = (
+        with_terms(T.tracking(spark, tables).where(F.col("session_id").isNotNull()), base_url)
+        .select("session_id", F.unix_micros("at").alias("t"), "term")
+        .distinct()
+    )
+    instants = searches.select("session_id", (-F.col("t")).alias("neg_t")).distinct()
+    ahead = latest_before(instants, ["session_id"], "neg_t", "neg_t", "neg_next", strict=True).select(
+        "session_id", (-F.col("neg_t")).alias("t"), (-F.col("neg_next")).alias("next_t")
+    )
+    following = searches.select(
+        "session_id", F.col("t").alias("next_t"), F.col("term").alias("next_term")
+    )
+    return (
+        searches.join(ahead.where(F.col("next_t").isNotNull()), on=["session_id", "t"], how="inner")
+        .where(F.col("next_t") - F.col("t") <= F.lit(within_minutes * 60 * 1_000_000))
+        .join(following, on=["session_id", "next_t"], how="inner")
+        .where(F.col("next_term") != F.col("term"))
+        .groupBy("term", "next_term")
+        .agg(F.count(F.lit(1)).alias("refinements"))
+    )
