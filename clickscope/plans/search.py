@@ -364,3 +364,24 @@ def search_refinements(
         .groupBy("term", "next_term")
         .agg(F.count(F.lit(1)).alias("refinements"))
     )
+
+
+def search_exits(spark: SparkSession, tables: str, base_url: str = SITE_ORIGIN) -> DataFrame:
+    """Per day and term: searches, and searches after which the session had no later event.
+
+    A search is an exit when no row of its session (over all days) has a
+    later instant, so the visitor left after searching. The last instant per
+    session is a grouped maximum combined map-side; the searches are joined
+    to it. Rows without a session id are left out.
+    """
+    rows = T.tracking(spark, tables).where(F.col("session_id").isNotNull())
+    last_event = rows.groupBy("session_id").agg(F.max("at").alias("last_at"))
+    searches = with_terms(rows, base_url).select("year_month", "session_id", "at", "term")
+    return (
+        searches.join(last_event, on="session_id", how="inner")
+        .groupBy("year_month", "term")
+        .agg(
+            F.count(F.lit(1)).alias("searches"),
+            F.count_if(F.col("at") >= F.col("last_at")).alias("exit_searches"),
+        )
+    )
