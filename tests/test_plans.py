@@ -87,3 +87,16 @@ def test_time_range_reaches_the_scan(spark, sf0001):
     assert "GreaterThan(at," in text and "LessThan(at," in text
     assert "GreaterThanOrEqual(year_month,20250601)" in text and "LessThanOrEqual(year_month,20250630)" in text
     assert "EqualTo(uri,http://shop.example/)" in text
+
+
+def test_visits_read_the_table_once_and_reuse_the_bucket_partitioning(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(behavior.sessionize_by_inactivity(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "FileScan" not in text
+    assert text.count("Scan ExistingRDD") == 2
+    assert text.count("Exchange hashpartitioning") <= 3
