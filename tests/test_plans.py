@@ -20,6 +20,8 @@ BATCH_JOBS = [
         "sessionize_by_inactivity", "merchant_clicks_per_day", "merchant_list_audit", "history_term_totals",
         "update_keywords", "merge_term_counts_into_keywords", "upsert_tracking", "tracking_key_collisions",
         "validate_tracking_quarantine", "approx_ip_hit_quantiles", "hash_keywords", "term_daily_trend",
+        "zero_click_search_terms", "search_category_counts", "referer_hosts_per_day", "search_refinements",
+        "search_exits", "user_ip_components", "term_demand_forecast",
     }
 ]
 
