@@ -13,7 +13,6 @@ def bipartite_components(
     left: str,
     right: str,
     label: str = "component",
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Label every ``left`` node with the smallest ``left`` value of its component.
 
@@ -37,8 +36,12 @@ def bipartite_components(
     links = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     labels = cut_lineage(links.select("l").distinct().withColumn("lab", F.col("l")))
 
-    for _ in range(max_rounds):
-        right_labels = links.join(labels, on="l", how="inner").groupBy("r").agg(F.min("lab").alias("rlab"))
+    while True:
+        # Written before the next join: adaptive execution splits a heavy right node between
+        # tasks only where neither side of the join is itself the result of grouping by it.
+        right_labels = cut_lineage(
+            links.join(labels, on="l", how="inner").groupBy("r").agg(F.min("lab").alias("rlab"))
+        )
         offered = links.join(right_labels, on="r", how="inner").groupBy("l").agg(F.min("rlab").alias("offer"))
         spread = cut_lineage(
             labels.join(offered, on="l", how="left").select(

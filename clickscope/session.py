@@ -75,8 +75,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/clickscope/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the shared checkpoint folder.
+
+    The folder is deleted when the application ends.
+    """
+    folder = f"{checkpoint_root(spark)}/clickscope/{job}/{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def materialize(df, job: str):
+    """Write ``df`` to a work folder as Parquet and return the written table.
+
+    For intermediate results that several later steps read: they are computed
+    once, keep column pruning, and survive the loss of any executor.
+    """
+    folder = f"{work_folder(df.sparkSession, job)}/table"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def cut_lineage(df):
