@@ -33,8 +33,8 @@ _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BYTE_VALUES[_IS_SPACE] = 0
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of the texts that lie on end in ``data``.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of the texts that lie on end in ``data``, or its first ``prefix`` bytes.
 
     Returns the hashes and, per text, the index of its first word (with the
     number of words as last entry).
@@ -50,6 +50,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     values = _BYTE_VALUES[data[starts[0] :]] * powers(int(lengths.max()))[place]
+    if prefix is not None:
+        values[place >= prefix] = 0
     return mix(np.add.reduceat(values, starts - starts[0])), np.searchsorted(starts, offsets)
 
 
