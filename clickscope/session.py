@@ -8,14 +8,13 @@ executor's work can be recomputed or re-read by any other.
 
 from __future__ import annotations
 
-import logging
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
-log = logging.getLogger("clickscope")
-
 # Settings the jobs are written for: adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and turns joins whose side
 # proves small at run time into broadcast joins.
@@ -59,16 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this application.
 
     Read from the session: ``SparkContext.getCheckpointDir()`` when one was
-    set, else the ``spark.checkpoint.dir`` setting. When neither is set, a
-    folder under the session's table warehouse (shared storage, like the
-    tables themselves) is registered as the checkpoint folder, with a warning.
+    set, else the ``spark.checkpoint.dir`` setting. When neither is set, a local
+    session gets a temporary folder; on a cluster that is an error, because the
+    driver and the executors share no local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/clickscope-checkpoints"
-        log.warning("spark.checkpoint.dir is not set; using %s", root)
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="clickscope-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
