@@ -23,7 +23,7 @@ from clickscope.llm.words import mix, powers
 from clickscope.session import materialize
 
 LENGTH = 200
-GRAM = 32
+GRAM = 64
 BLOCK = 1 << 20  # stretches handled at a time; their places fit the low bits of a packed hash
 # Grams whose different surroundings have more bytes than this in total are not sorted in one
 # task: their stretches are counted one by one, which spreads over all tasks.
@@ -185,7 +185,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document with repeated stretches: ``spans`` of bytes they cover, in no order, which may overlap."""
     runs = materialize(find_surroundings(documents, length), "surroundings")
     grams = runs.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
-    grams = grams.where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("differ"))
+    # Stored before the join, so that adaptive execution can split a very common gram between tasks.
+    grams = materialize(grams.where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("differ")), "grams")
     runs = materialize(runs.join(grams, "gram"), "repeated-grams")
 
     one = F.min(F.struct("doc_id", "start", "stretches"))
