@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.arrow import text_pieces
-from clickscope.llm.tokenization import WordEncoder, default_vocabulary
+from clickscope.llm.tokenization import default_vocabulary, word_encoder
 from clickscope.session import materialize
 
 SEQUENCE = 2048
@@ -34,7 +34,7 @@ def tokenize(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         task, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, _, _ in text_pieces(batch, "text"):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.arrow import text_pieces
 from clickscope.llm.files import new_file, open_input, open_output
-from clickscope.llm.tokenization import WordEncoder, default_vocabulary
+from clickscope.llm.tokenization import default_vocabulary, word_encoder
 from clickscope.session import materialize, work_folder
 
 MAGIC = b"TOKENS01"
@@ -120,7 +120,7 @@ def write_tokens(documents: DataFrame, folder: str, vocabulary: str) -> DataFram
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         width, task, part = encoder.dtype.itemsize, TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         ids: list[bytes] = []

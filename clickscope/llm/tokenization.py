@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 
@@ -18,13 +21,13 @@ def default_vocabulary() -> str:
 class WordEncoder:
     """Encodes texts with a vocabulary whose tokens never cross white space.
 
-    Texts repeat words, so each word is encoded once and its ids are kept. At
-    most ``max_words`` words are kept; beyond that the memory starts afresh.
+    Texts repeat words, so each word is encoded once and its ids are kept, up to
+    ``max_words`` words. The first ones to come include the frequent ones.
     Ids are little-endian unsigned integers of ``dtype``: two bytes wide when the
     vocabulary allows it.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -43,14 +46,24 @@ class WordEncoder:
         return np.asarray(ids, self.dtype).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that are not known yet; those of ASCII letters in one go, the others one by one."""
+        """Encode words that are not known yet.
+
+        Lower-case ASCII letters are what the vocabulary's merges work on, so such
+        words skip the steps before them. Words of other letters are encoded in one
+        go, and the rest one by one.
+        """
+        merge, width = self._tokenizer.model.tokenize, "H" if self.dtype.itemsize == 2 else "I"
         plain: dict[str, list[str]] = {}
         for word in words:
             stem = word[:-1] if word[-1] in ".," else word
-            if stem.isascii() and stem.isalpha():
-                plain.setdefault(stem.lower(), []).append(word)
-            else:
+            lower = stem.lower()
+            if not lower.isalpha():
                 self._known[word] = self._pack(self._ids(word))
+            elif lower.isascii() and stem.isascii():
+                packed = array(width, [token.id for token in merge(lower)]).tobytes()
+                self._known[word] = packed if stem is word else packed + self._end[word[-1]]
+            else:
+                plain.setdefault(stem, []).append(word)
         if not plain:
             return
         ids = np.asarray(self._ids(" 0 ".join(plain)), self.dtype)
@@ -63,18 +76,27 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, with the end-of-text id after them."""
-        # Only ASCII white space parts words here; other white space stays inside a "word"
-        # and is handled by the tokenizer.
-        split = [text.translate(_TO_BLANK).split(" ") for text in texts]
-        new = set().union(*split) - self._known.keys() - {""}
-        if len(self._known) + len(new) > self._max_words:
-            self._known.clear()
-            new = set().union(*split) - {""}
+        split = [_split(text) for text in texts]
+        new = set(filterfalse(self._known.__contains__, chain.from_iterable(split)))
         self._learn(new)
-        self._known[""] = b""
         end = self._pack([END_OF_TEXT])
         known = self._known.__getitem__
-        return [b"".join(map(known, words)) + end for words in split]
+        out = [b"".join(map(known, words)) + end for words in split]
+        if len(self._known) > self._max_words:
+            for word in new:
+                del self._known[word]
+        return out
+
+
+def _split(text: str) -> list[str]:
+    """Cut a text at white space, or not at all where it has one of the four characters
+    that Python takes for white space and vocabularies do not."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return [text]
+    return text.split()
 
 
-_TO_BLANK = {code: " " for code in range(0x09, 0x0E)}
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process; later tasks of the process go on with the words it knows."""
+    return WordEncoder(path)
