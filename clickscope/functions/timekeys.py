@@ -39,8 +39,8 @@ def local_date(at: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Colu
 
 
 def date_key(d: Column) -> Column:
-    """``yyyyMMdd`` integer of a DATE column (the date is read once)."""
-    return F.date_format(d, "yyyyMMdd").cast("int")
+    """``yyyyMMdd`` integer of a DATE column, whatever the session time zone (the date is read once)."""
+    return F.replace(d.cast("string"), F.lit("-"), F.lit("")).cast("int")
 
 
 def local_day_key(at: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:

@@ -17,16 +17,16 @@ def assign_new_ids(
     id_col: str = "id",
     slices: int = 64,
 ) -> DataFrame:
-    """Number ``rows`` with ``start_after + 1, start_after + 2, ...`` in ``order_by`` order.
+    """Number ``rows`` with ``start_after + 1, start_after + 2, ...``, each number once.
 
-    Rows are range-partitioned on ``order_by`` into ``slices`` slices; each
-    slice is numbered by its own task, and slice offsets come from the running
-    total of the slice sizes - a table of at most ``slices`` rows, which is the
-    only thing broadcast. The ids follow the global order of ``order_by``
-    without gaps, and the same input always gets the same ids, so a retried
-    task reproduces them. ``order_by`` should identify rows uniquely.
+    Rows are dealt into ``slices`` by a hash of ``order_by``; each slice is
+    numbered in that order by its own task, and slice offsets come from the
+    running total of the slice sizes - a table of at most ``slices`` rows, which
+    is the only thing broadcast. The hash puts a row into the same slice however
+    often the input is read, so the same input always gets the same ids.
+    ``order_by`` should identify rows uniquely.
     """
-    sliced = rows.repartitionByRange(slices, *order_by).withColumn(_SLICE, F.spark_partition_id())
+    sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*order_by), F.lit(slices)).cast("int"))
     sizes = sliced.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_SLICE, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET))

@@ -37,11 +37,16 @@ def approx_distinct_users_per_website_day(spark: SparkSession, tables: str) -> D
 
 
 def approx_distinct_ips_per_term(spark: SparkSession, tables: str, base_url: str = SITE_ORIGIN) -> DataFrame:
-    """Per day and term: exact searches and estimated distinct client addresses."""
+    """Per day and term: exact searches and estimated distinct client addresses.
+
+    Most terms have few searches, so the sketches start small and grow with the
+    addresses they see (2**12 registers at most, an error of about 1.6%).
+    """
+    addresses = F.hll_sketch_estimate(F.hll_sketch_agg("ip", F.lit(12)))
     return (
         with_terms(T.tracking(spark, tables), base_url)
         .groupBy("year_month", "term")
-        .agg(F.count(F.lit(1)).alias("searches"), _estimate("ip").alias("ips_est"))
+        .agg(F.count(F.lit(1)).alias("searches"), F.coalesce(addresses, F.lit(0)).cast("double").alias("ips_est"))
     )
 
 

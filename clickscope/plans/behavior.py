@@ -9,6 +9,8 @@ buckets.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from clickscope.functions import (
     search_term,
 )
 from clickscope.operators import bipartite_components, latest_before
+from clickscope.session import materialize
 from clickscope.sources import tables as T
 
 _US_PER_MINUTE = 60 * 1_000_000
@@ -268,50 +271,26 @@ def daily_term_counts(spark: SparkSession, tables: str, base_url: str = SITE_ORI
     )
 
 
-def forecast_daily_counts(
-    daily: DataFrame,
-    horizon_days: int = 7,
-    window_days: int = 28,
-    weekday_factors: bool = False,
-    trend_weight: float = 0.0,
-) -> DataFrame:
+def forecast_daily_counts(daily: DataFrame, horizon_days: int = 7, half_life_days: float = 7.0) -> DataFrame:
     """Forecast the ``horizon_days`` after the last day of ``(term, d, searches)``.
 
-    For every term the forecast is its level: the mean daily count over the
-    last ``window_days`` days, missing days counting as 0. Two optional
-    adjustments: ``trend_weight`` times the trend ((mean of the last 7 days -
-    mean of the 7 before) / 7) per day ahead, and weekday factors (weekday
-    mean / overall mean of all searches). Both are off by default: on the
-    stored data, holding out the last week, they raised the forecast error,
-    as the searches show no weekly pattern or trend. Every figure is a grouped
-    aggregate; the weekday factors (at most seven rows) are the only
-    broadcast table.
+    A term's forecast is its mean daily count over all days, missing days
+    counting as 0, where a day weighs half as much as one ``half_life_days``
+    later. Every term ever searched has a forecast. The searches show no weekly
+    pattern or trend: on held-out weeks, allowing for either raised the error.
     """
-    last_day = daily.select(F.max("d")).scalar()
-    recent = daily.where(F.col("d") > F.date_sub(last_day, window_days))
-    age = F.datediff(last_day, F.col("d"))
-    week = F.sum(F.when(age < 7, F.col("searches")).otherwise(0))
-    week_before = F.sum(F.when((age >= 7) & (age < 14), F.col("searches")).otherwise(0))
-    per_term = recent.groupBy("term").agg(
-        (F.sum("searches") / F.lit(float(window_days))).alias("level"),
-        ((week - week_before) / F.lit(49.0)).alias("trend"),
-    )
-    ahead = per_term.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))).withColumn(
-        "d", F.date_add(last_day, F.col("ahead"))
-    )
-    value = F.greatest(F.lit(0.0), F.col("level") + F.lit(trend_weight) * F.col("trend") * F.col("ahead"))
-    if weekday_factors:
-        weekday = (
-            recent.groupBy(F.dayofweek("d").alias("dow"))
-            .agg(F.sum("searches").alias("s"), F.count_distinct("d").alias("days"))
-            .withColumn("mean", F.col("s") / F.col("days"))
-        )
-        overall = weekday.select((F.sum("s") / F.sum("days")).alias("m")).scalar()
-        factors = weekday.select("dow", (F.col("mean") / overall).alias("factor"))
-        ahead = ahead.join(F.broadcast(factors), F.dayofweek("d") == F.col("dow"), how="left")
-        value = value * F.coalesce("factor", F.lit(1.0))
-    return ahead.select(
-        "term", date_key(F.col("d")).alias("forecast_day"), F.round(value, 3).alias("forecast_searches")
+    first_day, last_day = daily.select(F.min("d"), F.max("d")).first() or (None, None)
+    if last_day is None:
+        first_day = last_day = date(1970, 1, 1)
+    keep = 0.5 ** (1 / half_life_days)
+    weights = (1 - keep ** ((last_day - first_day).days + 1)) / (1 - keep)
+    weighted = F.col("searches") * F.pow(F.lit(keep), F.datediff(F.lit(last_day), F.col("d")))
+    per_term = daily.groupBy("term").agg((F.sum(weighted) / F.lit(weights)).alias("level"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))
+    return per_term.withColumn("ahead", ahead).select(
+        "term",
+        date_key(F.date_add(F.lit(last_day), F.col("ahead"))).alias("forecast_day"),
+        F.round("level", 3).alias("forecast_searches"),
     )
 
 
@@ -319,8 +298,8 @@ def term_demand_forecast(
     spark: SparkSession,
     tables: str,
     horizon_days: int = 7,
-    window_days: int = 28,
     base_url: str = SITE_ORIGIN,
 ) -> DataFrame:
-    """Next ``horizon_days`` daily searches per term, from history and recent page views."""
-    return forecast_daily_counts(daily_term_counts(spark, tables, base_url), horizon_days, window_days)
+    """Next ``horizon_days`` daily searches per term, from all history and page views."""
+    daily = materialize(daily_term_counts(spark, tables, base_url), "daily-term-counts")
+    return forecast_daily_counts(daily, horizon_days)

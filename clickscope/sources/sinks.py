@@ -17,17 +17,14 @@ def export_report(
     path: str,
     fmt: str = "csv",
     mode: str = "errorifexists",
-    single_file: bool = False,
 ) -> str:
     """Write a job's result rows as report files, from the executors.
 
-    CSV gets a header and ISO-8601 times with their offset. ``single_file``
-    asks for one output file and should only be used for small reports.
+    CSV gets a header and ISO-8601 times with their offset.
     """
     if fmt not in REPORT_FORMATS:
         raise ValueError(f"report format must be one of {REPORT_FORMATS}, not {fmt!r}")
-    out = result.coalesce(1) if single_file else result
-    writer = out.write.mode(mode).format(fmt)
+    writer = result.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true").option(
             "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"

@@ -223,3 +223,14 @@ def python_phrase(uri):
 def test_search_phrase_matches_java_regex(spark, uris):
     got = one_column(spark, uris, "s string", search_phrase("s"))
     assert got == [python_phrase(u) for u in uris]
+
+
+def test_day_key_where_the_session_zone_skips_a_day(spark):
+    # Apia had no 30 December 2011; the site's own day must not depend on it.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    at = spark.sql("select timestamp_seconds(1325203200) as at")  # 2011-12-30 00:00 UTC
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+        assert at.select(local_day_key("at")).first()[0] == 20111230
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

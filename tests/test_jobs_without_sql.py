@@ -160,7 +160,7 @@ def test_forecast_beats_the_zero_forecast_on_a_held_out_week(spark, tables):
     daily = behavior.daily_term_counts(spark, tables)
     last = daily.agg(F.max("d")).first()[0]
     cut = last - dt.timedelta(days=7)
-    forecast = behavior.forecast_daily_counts(daily.where(F.col("d") <= F.lit(cut)), 7, 28)
+    forecast = behavior.forecast_daily_counts(daily.where(F.col("d") <= F.lit(cut)), 7)
     held_out = daily.where(F.col("d") > F.lit(cut)).select("term", date_key(F.col("d")).alias("forecast_day"), "searches")
     both = forecast.join(held_out, ["term", "forecast_day"], "full_outer").fillna(0, ["searches", "forecast_searches"])
     err = both.agg(

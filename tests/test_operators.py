@@ -66,11 +66,20 @@ def test_top_n_with_ties_keeps_boundary_ties(spark):
     assert got == [("d", "a", 5, 1), ("d", "b", 4, 2), ("d", "c", 4, 2), ("x", "z", 1, 1)]
 
 
-def test_assign_new_ids_dense_and_ordered(spark):
-    words = [f"w{i:03d}" for i in range(200)]
-    df = spark.createDataFrame([(w,) for w in reversed(words)], "keyword string")
-    got = assign_new_ids(df, ["keyword"], F.lit(1000), slices=7).orderBy("keyword").collect()
-    assert [r["id"] for r in got] == list(range(1001, 1201))
+def test_assign_new_ids_dense_and_repeatable(spark):
+    df = spark.createDataFrame([(f"w{i:03d}",) for i in range(200)], "keyword string")
+    numbered = [
+        {r["keyword"]: r["id"] for r in assign_new_ids(rows, ["keyword"], F.lit(1000), slices=7).collect()}
+        for rows in (df, df.orderBy(F.desc("keyword")))
+    ]
+    assert sorted(numbered[0].values()) == list(range(1001, 1201))
+    assert numbered[0] == numbered[1]
+
+
+def test_assign_new_ids_unique_for_many_rows(spark):
+    df = spark.range(0, 50_000, numPartitions=6).select(F.concat(F.lit("phrase "), "id").alias("keyword"))
+    ids = assign_new_ids(df, ["keyword"], F.lit(0))
+    assert ids.agg(F.count_distinct("id"), F.min("id"), F.max("id")).first()[:] == (50_000, 1, 50_000)
 
 
 def union_find(edges):
