@@ -20,8 +20,12 @@ from clickscope.session import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the current quality policy."""
-    return build_ledger(docs).where(passes()).select(*docs.columns)
+    """Drop documents that fail the current quality policy.
+
+    The ledger is stored first: a filter on it would otherwise be moved in front
+    of the measurements, with a copy of them for every rule.
+    """
+    return materialize(build_ledger(docs), "quality-ledger").where(passes()).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
