@@ -1,9 +1,9 @@
 """Finds passages of benchmark items in documents.
 
-A document is compared with an item in windows as long as the item. Windows that
-share a word run with some item get a SimHash fingerprint of their word runs; a
-multi-index finds all items whose fingerprints lie within ``RADIUS`` bits; and
-those are compared exactly, run by run.
+A document is compared with an item in windows as long as the item. Windows with
+enough word runs known from the benchmark to reach the similarity get a SimHash
+fingerprint of their runs; a multi-index finds all items whose fingerprints lie
+within ``RADIUS`` bits; and those are compared exactly, run by run.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ BITS = 256
 # whenever no more than 63 bits differ in total, so the index misses nothing within the radius.
 RADIUS = 63
 BLOCKS = BITS // 8
+# Windows are fingerprinted in stretches of so many words, so that memory does not grow with a document.
+STRETCH = 1_024
 # Benchmarks are searched in parts of so many items, each small enough to send to every task.
 ITEMS_AT_A_TIME = 2_000
 
@@ -64,14 +66,11 @@ class BenchmarkIndex:
         kept = [(item, s) for item, s in zip(item_ids, sets) if len(s)]
         self.item_ids = [item for item, _ in kept]
         self.shingles = [s for _, s in kept]
-        self.widths = np.array([len(s) for s in self.shingles], np.int64)
+        widths = np.array([len(s) for s in self.shingles], np.int64)
+        self._by_width = {width: np.flatnonzero(widths == width) for width in np.unique(widths).tolist()}
         self._known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]))
         self._seen = np.zeros(1 << 22, bool)
         self._seen[self._known & np.uint64(len(self._seen) - 1)] = True
-        self._widths_of: dict[int, set[int]] = {}
-        for s in self.shingles:
-            for value in s.tolist():
-                self._widths_of.setdefault(value, set()).add(len(s))
         zero = np.zeros(1, np.int64)
         self.prints = np.concatenate(
             [np.zeros((0, BLOCKS), np.uint8), *[fingerprints(s, zero, len(s)) for s in self.shingles]]
@@ -83,34 +82,40 @@ class BenchmarkIndex:
     def hits(self, shingles: np.ndarray) -> np.ndarray:
         """Places of shingles that some item has."""
         places = np.flatnonzero(self._seen[shingles & np.uint64(len(self._seen) - 1)])
-        return places[np.isin(shingles[places], self._known)]
+        nearest = np.searchsorted(self._known, shingles[places]).clip(max=len(self._known) - 1)
+        return places[self._known[nearest] == shingles[places]]
 
-    def _within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (print, item) that differ in ``RADIUS`` bits at most, the closest first."""
-        found = np.zeros((len(prints), len(self.item_ids)), bool)
+    def _within_radius(self, prints: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (print, one of ``items``) that differ in ``RADIUS`` bits at most, the closest first."""
+        found = np.zeros((len(prints), len(items)), bool)
         for block in range(BLOCKS):
-            found |= self._near[block, prints[:, block]]
-        rows, items = np.nonzero(found)
+            found |= self._near[block, prints[:, block, None], items]
+        rows, columns = np.nonzero(found)
+        items = items[columns]
         distance = np.bitwise_count(prints[rows] ^ self.prints[items]).sum(axis=1)
         close = np.flatnonzero(distance <= RADIUS)
         close = close[np.argsort(distance[close], kind="stable")]
         return rows[close], items[close]
 
     def search(self, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int]]:
-        """Items found in a document: per item number, the similarity and the window's first word."""
-        by_width: dict[int, list[int]] = {}
-        for place in hits.tolist():
-            for width in self._widths_of[int(shingles[place])]:
-                by_width.setdefault(width, []).append(place)
+        """Items found in a document: per item number, the similarity and the window's first word.
+
+        Texts of a and b runs are similar only if they share ``SIMILARITY * (a + b) / (1 + SIMILARITY)``.
+        """
+        known = np.zeros(len(shingles) + 1, np.int64)
+        known[hits + 1] = 1
+        known = np.cumsum(known)
         found: dict[int, tuple[float, int]] = {}
-        for wanted, places in by_width.items():
+        for wanted, same_width in self._by_width.items():
             width = min(wanted, len(shingles))
-            reach = np.array(places)[:, None] - np.arange(width)
-            starts = np.unique(reach[(reach >= 0) & (reach <= len(shingles) - width)])
-            for part in np.split(starts, range(1024, len(starts), 1024)):
-                rows, items = self._within_radius(fingerprints(shingles, part, width))
+            needed = SIMILARITY * (width + wanted) / (1 + SIMILARITY) - 1e-6
+            if len(hits) < needed:
+                break
+            starts = np.flatnonzero(known[width:] - known[: len(known) - width] >= needed)
+            for part in np.split(starts, np.flatnonzero(np.diff(starts // STRETCH)) + 1) if len(starts) else ():
+                rows, items = self._within_radius(fingerprints(shingles, part, width), same_width)
                 for row, item in zip(rows.tolist(), items.tolist()):
-                    if item in found or self.widths[item] != wanted:
+                    if item in found:
                         continue
                     start = int(part[row])
                     similarity = weighted_similarity(shingles[start : start + width], self.shingles[item])
