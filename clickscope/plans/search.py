@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.config import LOCAL_OFFSET_HOURS, SITE_ORIGIN
@@ -91,22 +91,18 @@ def top_search_terms_per_day(spark: SparkSession, tables: str, n: int = 10) -> D
 
 
 def term_daily_trend(spark: SparkSession, tables: str) -> DataFrame:
-    """Day-over-day change of every term's searches (0 when the term was absent the day before)."""
+    """Day-over-day change of every term's searches (0 when the term was absent the day before).
+
+    The window runs over the counts, which hold one row per term and day.
+    """
     counts = search_term_counts_by_day(spark, tables).where(is_valid_day_key("year_month"))
-    today = counts.withColumn("_date", day_key_to_date("year_month"))
-    previous = counts.select(
-        F.col("term"),
-        F.date_add(day_key_to_date("year_month"), 1).alias("_date"),
-        F.col("searches").alias("previous_searches"),
-    )
+    days = Window.partitionBy("term").orderBy("_date")
+    follows = F.date_add(F.lag("_date").over(days), 1) == F.col("_date")
+    previous = F.when(follows, F.lag("searches").over(days)).otherwise(0).cast("bigint")
     return (
-        today.join(previous, on=["term", "_date"], how="left")
-        .select(
-            "year_month",
-            "term",
-            "searches",
-            F.coalesce("previous_searches", F.lit(0)).cast("bigint").alias("previous_searches"),
-        )
+        counts.withColumn("_date", day_key_to_date("year_month"))
+        .withColumn("previous_searches", previous)
+        .select("year_month", "term", "searches", "previous_searches")
         .withColumn("change", F.col("searches") - F.col("previous_searches"))
     )
 
