@@ -8,6 +8,8 @@ Commands:
 * ``user-activity`` - pages viewed on one day by visitors whose id contains a fragment, with
   their number logged (or a no-result notice).
 * ``url-hits`` - hits on exactly one URL between two instants, both ends exclusive.
+* ``merchant-clicks`` - how many products of a merchant's list (a text file of ids) were clicked, and how often.
+* ``append-keywords`` - append one day's search-phrase counts to the keyword table.
 * ``report`` - run any named job and write its rows as report files.
 """
 
@@ -22,6 +24,7 @@ import sys
 from clickscope.plans import approx, behavior, history, keywords, merchants, search, store, traffic
 from clickscope.session import build_session
 from clickscope.sources import append_rows, export_report
+from clickscope.sources import tables as load_tables
 
 log = logging.getLogger("clickscope")
 
@@ -90,6 +93,18 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--end", type=_instant, required=True)
     r.add_argument("--uri", required=True)
 
+    m = sub.add_parser("merchant-clicks", help="clicks on the products listed in a text file")
+    m.add_argument("--tables", required=True)
+    m.add_argument("--merchant", type=int, required=True, help="named in the log")
+    m.add_argument("--ids", required=True, help="text file with one product id per line")
+
+    k = sub.add_parser("append-keywords", help="append one day's phrase counts to the keyword table")
+    k.add_argument("--tables", required=True)
+    k.add_argument("--day", type=int, required=True)
+    k.add_argument("--target", default=None, help="folder of the keyword table (file formats)")
+    k.add_argument("--format", default="parquet")
+    k.add_argument("--option", action="append", default=[], help="sink option key=value (JDBC url, dbtable, ...)")
+
     a = sub.add_parser("report", help="run a named job and write its rows")
     a.add_argument("job", choices=sorted(JOBS))
     a.add_argument("--tables", required=True)
@@ -117,6 +132,14 @@ def main(argv: list[str] | None = None) -> int:
         traffic.log_count(
             traffic.url_hits_in_range(spark, args.tables, args.start, args.end, args.uri), "url hits"
         )
+    elif args.command == "merchant-clicks":
+        counts = merchants.product_click_counts_of(load_tables.tracking(spark, args.tables))
+        clicked = merchants.merchant_product_clicks_of(counts, load_tables.read_id_list(spark, args.ids))
+        merchants.report_merchant_summary(merchants.summarize_merchant_clicks(clicked), args.merchant)
+    elif args.command == "append-keywords":
+        rows = keywords.append_keywords(spark, args.tables, args.day)
+        written = keywords.append_keywords_to(rows, args.format, args.target, _options(args.option))
+        log.info("keywords: %d rows appended for day %d", written, args.day)
     elif args.command == "report":
         export_report(JOBS[args.job](spark, args.tables), args.out, args.format)
     return 0

@@ -39,6 +39,8 @@ def read_sql_table(
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("partition_column needs lower_bound and upper_bound")
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", str(lower_bound))
