@@ -55,7 +55,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     packed = ((65 - exponent) << MANTISSA) | ((mantissa - 0.5) * (2 << MANTISSA)).astype(np.int64).clip(0, 1023)
     if not filled.all():
         source = _ORDERS[np.arange(REGISTERS), filled[_ORDERS].argmax(axis=1)]
-        packed = packed[source]
+        packed = np.where(filled, packed, packed[source])
     return packed.astype(np.uint16)
 
 
