@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash sketches, verified on full shingle sets.
 
-Each distinct text gets a sketch of 256 registers. A register holds, for its
+Each distinct text gets a sketch of 512 registers. A register holds, for its
 share of the text's shingle hashes, the smallest hash in 16 bits: its number of
 leading zeros and ten bits of mantissa. Runs of registers (bands) bring similar
 texts together; inside such a group the registers estimate the similarity,
@@ -24,12 +24,13 @@ from clickscope.operators import bipartite_components
 from clickscope.session import materialize
 
 SHINGLE = 5
-REGISTERS = 256
-BAND = 8  # registers per band: texts of similarity 0.85 share one of 32 bands with probability 0.99996
+REGISTER_BITS = 9
+REGISTERS = 1 << REGISTER_BITS
+BAND = 8  # registers per band: all but one in 100,000 pairs of similarity 0.80 share one of 64 bands
 MANTISSA = 10
-# Estimates lie within this distance of the true similarity in all but one of some thousand cases;
-# texts with fewer shingles than SMALL, whose estimates are coarse, are always compared in full.
-MARGIN = 0.08
+# Estimates have a standard deviation of about 0.02, so none that matters lies this far below the true
+# similarity; texts with fewer shingles than SMALL, whose estimates are coarse, are always compared in full.
+MARGIN = 0.2
 SMALL = 64
 # Groups whose texts have more shingles than this in total are compared in blocks.
 BLOCK_SHINGLES = 4_000_000
@@ -42,20 +43,23 @@ _ORDERS = np.argsort(
 def registers(shingles: np.ndarray) -> np.ndarray:
     """The sketch of a set of shingle hashes, given in ascending order and not empty.
 
-    The first eight bits of a hash choose its register, so the first hash of each
+    The first nine bits of a hash choose its register, so the first hash of each
     stretch is the register's smallest. A register without hashes takes the value
     of the first filled one in an order of its own, the same for every text.
     """
-    shift = np.uint64(64 - 8)
+    shift = np.uint64(64 - REGISTER_BITS)
     first = np.searchsorted(shingles, np.arange(REGISTERS, dtype=np.uint64) << shift)
     own = shingles[np.minimum(first, len(shingles) - 1)]
     filled = (own >> shift == np.arange(REGISTERS)) & (first < len(shingles))
-    rest = (own << np.uint64(8)).astype(np.float64) + 1
+    rest = (own << np.uint64(REGISTER_BITS)).astype(np.float64) + 1
     mantissa, exponent = np.frexp(rest)
     packed = ((65 - exponent) << MANTISSA) | ((mantissa - 0.5) * (2 << MANTISSA)).astype(np.int64).clip(0, 1023)
-    if not filled.all():
-        source = _ORDERS[np.arange(REGISTERS), filled[_ORDERS].argmax(axis=1)]
-        packed = np.where(filled, packed, packed[source])
+    empty = np.flatnonzero(~filled)
+    for tried in (16, REGISTERS):  # the first few places of the order are enough for most
+        order = _ORDERS[empty, :tried]
+        source = order[np.arange(len(empty)), filled[order].argmax(axis=1)]
+        packed[empty] = packed[source]
+        empty = empty[~filled[source]]
     return packed.astype(np.uint16)
 
 

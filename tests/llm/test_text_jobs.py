@@ -73,20 +73,21 @@ def test_blocks_find_the_links_of_whole_groups():
     assert across.tolist() == together.tolist()
 
 
-def test_similar_sets_that_fill_different_registers_are_linked():
+@pytest.mark.parametrize("percent, least, most, pairs", [(85, 1_000, 5_000, 600), (80, 100, 5_000, 3_000)])
+def test_similar_sets_are_linked(percent, least, most, pairs):
     draw = np.random.default_rng(8)
     width, one_full = np.uint64(2**64 // near_duplicates.REGISTERS), 0
-    for size in np.linspace(1_000, 5_000, 600).astype(int):
+    for size in np.linspace(least, most, pairs).astype(int):
         union = np.unique(draw.integers(0, 1 << 64, size, np.uint64))
         place = draw.permutation(len(union))
-        only = len(union) * 6 // 100
+        only = len(union) * (100 - percent) // 200
         sets = [np.delete(union, place[:only]), np.delete(union, place[only : 2 * only])]
         common = len(np.intersect1d(*sets))
-        assert 100 * common >= 85 * len(union)
+        assert 100 * common >= percent * len(union)
         one_full += len({len(np.unique(s // width)) == near_duplicates.REGISTERS for s in sets}) == 2
         assert np.isin(*[near_duplicates.bands(near_duplicates.registers(s)) for s in sets]).any()
-        assert near_duplicates.link_group(np.arange(2), sets, np.zeros(2, int), 85).tolist() == [0, 0]
-    assert one_full > 10
+        assert near_duplicates.link_group(np.arange(2), sets, np.zeros(2, int), percent).tolist() == [0, 0]
+    assert one_full > 10  # pairs of which only one text fills all registers
 
 
 def test_suffix_array():
