@@ -1,8 +1,8 @@
 """Invented web pages with marked main text, from which the extraction model learns.
 
 Every element with ``data-main`` says whether the text in it, down to the next
-such element, belongs to the article. The pages vary in layout, names and
-lengths; none is taken from a real site.
+such element, belongs to the article; on ``<body>`` it speaks of the text directly
+in it. The pages vary in layout, names and lengths; none is taken from a real site.
 """
 
 from __future__ import annotations
@@ -72,8 +72,23 @@ def _article(rng: random.Random) -> str:
     return "".join(p if "data-main" in p[:60] else p.replace(">", ' data-main="1">', 1) for p in parts)
 
 
+def _bare_page(rng: random.Random) -> str:
+    """A page with text directly in its body: the article's, or a row of links beside an article."""
+    before, after = (_side_part(rng, rng.choice(rng.choice(k))) for k in ((HEADERS, MENUS), (SIDES, FOOTERS)))
+    if rng.random() < 0.3:
+        links = " | ".join(f'<a href="/x">{_text(rng, 1, 3)}</a>' for _ in range(rng.randint(2, 7)))
+        return f"<html><body>{before}{links}{_article(rng)}{links}{after}</body></html>"
+    runs = [_text(rng, *rng.choice([(1, 12), (10, 90), (30, 200)])) for _ in range(rng.randint(1, 6))]
+    breaks = ["<br><br>", "<hr>", f'<h2 data-main="1">{_text(rng, 1, 6)}</h2>', f'<p data-main="1">{_text(rng, 10, 90)}</p>']
+    inner = "".join(run + rng.choice(breaks) for run in runs)
+    return f'<html><body data-main="1">{before}{inner}{after}</body></html>'
+
+
 def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
-    """Pages with an article among menus, headers, sidebars, notices, forms, comments and footers."""
+    """Pages with an article among menus, headers, sidebars, notices, forms, comments and footers.
+
+    To ``count`` pages whose text is all in elements come an eighth as many with text directly in the body.
+    """
     rng = random.Random(seed)
     pages = []
     for _ in range(count):
@@ -83,4 +98,4 @@ def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:
         if rng.random() < 0.3:
             inner = f'<div class="{rng.choice(["page", "wrapper", "container"])}">{inner}</div>'
         pages.append(f"<html><head><title>{_text(rng, 2, 6)}</title></head><body>{inner}</body></html>")
-    return pages
+    return pages + [_bare_page(rng) for _ in range(count // 8)]

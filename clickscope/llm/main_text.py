@@ -35,7 +35,10 @@ TOP = {"html", "body"}
 
 
 class PageTree(HTMLParser):
-    """The block elements of a page, each after its parent, and its blocks of text in page order."""
+    """The block elements of a page, each after its parent, and its blocks of text in page order.
+
+    Text that stands directly in the body has no block element of its own, so each run of it counts as one.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
@@ -48,6 +51,8 @@ class PageTree(HTMLParser):
         self._open: list[tuple[str, int]] = []
         self._unseen: list[str] = []
         self._in_link = False
+        self._in_links = 0
+        self._body_mark: str | None = None
         self._parts: list[str] = []
         self._add("body", [])
         self.feed(html)
@@ -73,9 +78,15 @@ class PageTree(HTMLParser):
         text = " ".join("".join(self._parts).split())
         self._parts = []
         if text:
-            node = self._open[-1][1]
+            if len(self._open) == 1:
+                self._add("text", [("data-main", self._body_mark)])
+                node = self._open.pop()[1]
+            else:
+                node = self._open[-1][1]
             self.texts.append((node, text))
             self._length[node] += len(text)
+            self._linked[node] += self._in_links
+        self._in_links = 0
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all in it, unless one of ``stop`` lies further in."""
@@ -91,6 +102,7 @@ class PageTree(HTMLParser):
             self._unseen.append(tag)
         elif tag == "body":
             self._unseen.clear()
+            self._body_mark = dict(attrs).get("data-main")
         elif self._unseen:
             return
         elif tag == "br":
@@ -123,7 +135,7 @@ class PageTree(HTMLParser):
         if not self._unseen:
             self._parts.append(data)
             if self._in_link:
-                self._linked[self._open[-1][1]] += len(data.strip())
+                self._in_links += len(data.strip())
 
 
 def _log_sum(a: float, b: float) -> float:
@@ -141,8 +153,8 @@ class ContentModel:
         """The probability that each element is content, and of each pair (parent, element).
 
         Elements directly in the page's body have no parent in the model: the
-        body holds articles and their surroundings alike. A page without any
-        element is all content.
+        body holds articles and their surroundings alike. A page of nothing but
+        text is all content.
         """
         count = len(tree.parents)
         own = [[0.0, sum(map(self.weights.__getitem__, f))] for f in tree.features]
@@ -153,7 +165,9 @@ class ContentModel:
                 for a in (0, 1):
                     up[i][a] = _log_sum(own[i][0] + self.inside[a][0], own[i][1] + self.inside[a][1])
                     own[parent][a] += up[i][a]
-        belief, pairs = [float(count == 1)] * count, [[[0.0, 0.0], [0.0, 0.0]] for _ in range(count)]
+        belief, pairs = [0.0] * count, [[[0.0, 0.0], [0.0, 0.0]] for _ in range(count)]
+        if all(features[0] == "tag:text" for features in tree.features[1:]):
+            return [1.0] * count, pairs
         total = own  # becomes what the whole page says about an element
         for i in range(1, count):
             parent = tree.parents[i]

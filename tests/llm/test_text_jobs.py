@@ -209,8 +209,23 @@ def test_toxicity_on_texts_not_seen(spark):
     assert np.mean([(scores[i] >= 0.7) == (i % 4 == 0) for i in range(400, 602) if i < 600]) > 0.95
 
 
-def test_main_text_on_pages_not_seen():
-    model = train(labelled_pages())
+@pytest.fixture(scope="module")
+def page_model():
+    return train(labelled_pages())
+
+
+def test_main_text_directly_in_the_body(page_model):
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+    page = f"<body>{menu}First paragraph<br><br>second<hr>third</body>"
+    assert page_model.extract(page) == "First paragraph second\n\nthird"
+    long = "The river rose over night and took the bridge with it. " * 4
+    page = f"<body>{menu}<article><div><p>{long}</p></div></div></article>{long}<p>{long}</p></body>"
+    assert page_model.extract(page) == "\n\n".join([long.strip()] * 3)
+    assert page_model.extract("one<hr>two") == "one\n\ntwo"
+
+
+def test_main_text_on_pages_not_seen(page_model):
+    model = page_model
     right = total = 0
     for page in labelled_pages(100, seed=50):
         tree = PageTree(page)
