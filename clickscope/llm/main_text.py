@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,7 +25,10 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
-UNSEEN = set("head script style noscript template select button textarea svg iframe object audio video canvas".split())
+UNSEEN = set("head title script style noscript template select button textarea svg iframe object audio video canvas".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+# Without an end tag these hide what follows in their parent; the other unseen elements then hide nothing.
+NEED_NO_END = set("head title script style textarea iframe".split())
 # An element of the key's kind ends at the start of one of the values' kinds, without an end tag.
 ENDS_AT = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
@@ -49,7 +52,8 @@ class PageTree(HTMLParser):
         self._linked: dict[int, int] = defaultdict(int)
         self._length: dict[int, int] = defaultdict(int)
         self._open: list[tuple[str, int]] = []
-        self._unseen: list[str] = []
+        self._unseen: list[str] = []  # the outermost open unseen element, and the open elements in it
+        self._ends = Counter(tag.lower() for tag in re.findall(r"</([a-zA-Z]+)", html))  # end tags still to come
         self._in_link = False
         self._in_links = 0
         self._body_mark: str | None = None
@@ -98,13 +102,17 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._unseen == ["head"] and tag not in IN_HEAD:
+            self._unseen.clear()
         if tag in UNSEEN:
-            self._unseen.append(tag)
+            if tag in NEED_NO_END or self._ends[tag] > 0:
+                self._unseen.append(tag)
         elif tag == "body":
             self._unseen.clear()
             self._body_mark = dict(attrs).get("data-main")
         elif self._unseen:
-            return
+            if tag in BLOCKS:
+                self._unseen.append(tag)
         elif tag == "br":
             self._parts.append(" ")
         elif tag == "a":
@@ -121,17 +129,23 @@ class PageTree(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        self._ends[tag] -= 1
         if tag in self._unseen:
-            del self._unseen[self._unseen.index(tag) :]
-        elif self._unseen:
+            del self._unseen[len(self._unseen) - 1 - self._unseen[::-1].index(tag) :]
             return
-        elif tag == "a":
+        if self._unseen:
+            if tag not in TOP and all(tag != name for name, _ in self._open[1:]):
+                return
+            self._unseen.clear()  # an element around them ends
+        if tag == "a":
             self._in_link = False
         elif tag in BLOCKS - TOP:
             self._end_text()
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self._unseen == ["head"] and data.strip():
+            self._unseen.clear()
         if not self._unseen:
             self._parts.append(data)
             if self._in_link:

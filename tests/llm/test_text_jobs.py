@@ -224,6 +224,23 @@ def test_main_text_directly_in_the_body(page_model):
     assert page_model.extract("one<hr>two") == "one\n\ntwo"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><p>{}",
+        "<html><head><title>T</title>{}",
+        "<title>T</title><meta charset=utf-8><p>{}</p>",
+        "<body><div><button>Menu</div><p>{}</p><button>Top</button>",
+        "<body><div><video><p>No video</p></div><article><p>{}</p></article><video></video>",
+        "<body><object data=x><article><p>{}</p></article></body>",
+        "<body><noscript><div>Off</div><p>Off</p></noscript><article><p>{}</p></article>",
+    ],
+)
+def test_missing_end_tags_hide_no_text(page):
+    text = "The river rose over night."
+    assert [found for _, found in PageTree(page.format(text)).texts] == [text]
+
+
 def test_main_text_on_pages_not_seen(page_model):
     model = page_model
     right = total = 0
