@@ -10,6 +10,9 @@ All of it is DataFrame functions.
 
 from __future__ import annotations
 
+from importlib import resources
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +25,7 @@ RULES = {
     "example.com/de/": "block",
     "org/fr/": "allow",
 }
-# Suffixes of more than one label under which domains are registered.
-LONG_SUFFIXES = ["co.uk", "com.au", "co.jp", "com.br"]
+MOST_LABELS = 8  # more than any name in the public suffix list has
 MAX_BAD_RATE = 0.5
 DEVIATIONS = 1.645  # of the posterior: one-sided 95 percent
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,13 +48,43 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
-def domain_and_suffix(host: Column) -> tuple[Column, Column]:
-    """The registered domain and the suffix it is registered under."""
-    last_two = F.substring_index(host, ".", -2)
-    long = last_two.isin(LONG_SUFFIXES)
+def suffix_rules() -> pa.Table:
+    """The public suffix list: for hosts that end in ``name``, how many labels the suffix has.
+
+    ``*.ck`` makes it one label longer than ``ck``; ``!www.ck`` is an exception to
+    that, one label shorter than itself. Names in other scripts come in both spellings.
+    """
+    text = resources.files(__package__).joinpath("public_suffix_list.dat").read_text(encoding="utf-8")
+    rows = []
+    for rule in (line.split()[0] for line in text.splitlines() if line.strip() and not line.startswith("//")):
+        name = rule.removeprefix("*.").removeprefix("!")
+        length = name.count(".") + 1 + rule.startswith("*.") - rule.startswith("!")
+        rows += [(spelling, rule.startswith("!"), length) for spelling in {name, name.encode("idna").decode()}]
+    names, exceptions, lengths = zip(*rows)
+    return pa.table({"name": names, "exception": exceptions, "length": pa.array(lengths, pa.int32())})
+
+
+def with_domains(hosts: DataFrame) -> DataFrame:
+    """Add to each ``host`` (with ``n`` and ``bad``) its registered ``domain`` and the ``suffix`` that is registered under.
+
+    An exception to the list's rules comes first, then the longest rule; without any, the suffix is the last label.
+    """
+    rules = hosts.sparkSession.createDataFrame(suffix_rules())
+    ends = F.expr(f"transform(sequence(1, least(size(split(host, '[.]')), {MOST_LABELS})), k -> substring_index(host, '.', -k))")
+    fits = F.col("length") <= F.size(F.split("host", "[.]"))
     return (
-        F.when(long, F.substring_index(host, ".", -3)).otherwise(last_two),
-        F.when(long, last_two).otherwise(F.substring_index(host, ".", -1)),
+        hosts.withColumn("name", F.explode(ends))
+        .join(F.broadcast(rules), "name", "left")
+        .groupBy("host", "n", "bad")
+        .agg(F.max(F.when(fits, F.struct("exception", "length"))).alias("rule"))
+        .withColumn("labels", F.coalesce("rule.length", F.lit(1)))
+        .select(
+            "host",
+            "n",
+            "bad",
+            F.expr("substring_index(host, '.', -labels - 1)").alias("domain"),
+            F.expr("substring_index(host, '.', -labels)").alias("suffix"),
+        )
     )
 
 
@@ -77,9 +109,8 @@ def host_reputations(pages: DataFrame) -> DataFrame:
     ``pages`` has a row per page with ``host`` and ``bad``: 1, 0, or null where
     the page has no label. Hosts without labels take the estimate of their domain.
     """
-    domain, suffix = domain_and_suffix(F.col("host"))
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    hosts = materialize(hosts.select("host", "n", "bad", domain.alias("domain"), suffix.alias("suffix")), "host-labels")
+    hosts = materialize(with_domains(hosts), "host-labels")
     total = hosts.agg(F.sum("n"), F.sum("bad")).first()
     rate = (total[1] or 0) / total[0] if total[0] else 0.0
 

@@ -197,6 +197,30 @@ def test_url_rules(spark):
     }
 
 
+def test_registered_domains(spark):
+    expected = {
+        "a.bad.co.nz": ("bad.co.nz", "co.nz"),
+        "x.y.org.uk": ("y.org.uk", "org.uk"),
+        "www.example.com": ("example.com", "com"),
+        "a.b.c.ck": ("b.c.ck", "c.ck"),
+        "a.www.ck": ("www.ck", "ck"),
+        "a.b.nowhere": ("b.nowhere", "nowhere"),
+        "co.nz": ("co.nz", "co.nz"),
+        "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(host, 0, 0) for host in expected], "host string, n long, bad long")
+    assert {r.host: (r.domain, r.suffix) for r in url_reputation.with_domains(hosts).collect()} == expected
+
+
+def test_hosts_take_the_reputation_of_their_own_domain(spark):
+    hosts = [f"h{k}.{'bad' if k % 2 else 'good'}{k % 20}.co.nz" for k in range(400)]  # made-up hosts
+    pages = [(k, f"http://{host}/") for k, host in enumerate(hosts)] + [(400, "http://new.bad1.co.nz/"), (401, "http://new.good2.co.nz/")]
+    labels = spark.createDataFrame([(k, k % 2) for k in range(400)], "page_id long, bad int")
+    found = url_reputation.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), labels)
+    rates = {r.page_id: r.bad_rate for r in found.where("page_id >= 400").collect()}
+    assert rates[400] > 0.8 and rates[401] < 0.2
+
+
 def test_toxicity_on_texts_not_seen(spark):
     draw = random.Random(6)  # made-up insults stand for toxic words
     words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(400)]
