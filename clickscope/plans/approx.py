@@ -40,9 +40,9 @@ def approx_distinct_ips_per_term(spark: SparkSession, tables: str, base_url: str
     """Per day and term: exact searches and estimated distinct client addresses.
 
     Most terms have few searches, so the sketches start small and grow with the
-    addresses they see (2**12 registers at most, an error of about 1.6%).
+    addresses they see (2**14 registers at most, a standard error of about 0.8%).
     """
-    addresses = F.hll_sketch_estimate(F.hll_sketch_agg("ip", F.lit(12)))
+    addresses = F.hll_sketch_estimate(F.hll_sketch_agg("ip", F.lit(14)))
     return (
         with_terms(T.tracking(spark, tables), base_url)
         .groupBy("year_month", "term")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from clickscope.plans import approx, behavior, keywords, store
 from clickscope.plans import duckdb_statement
+from clickscope.plans.search import with_terms
+from clickscope.sources import tables as T
 from clickscope.sources.tables import read_table
 from tests.compare import duck_rows
 from tests.test_operators import union_find
@@ -65,6 +67,16 @@ def test_approx_distinct_ips_per_term_within_bounds(spark, tables):
         assert abs(r["ips_est"] - ips) <= 0.05 * ips
 
 
+def test_approx_distinct_ips_of_terms_with_many_addresses(spark, sf001, tmp_path):
+    searches = with_terms(T.tracking(spark, sf001)).dropDuplicates(["term"]).drop("term", "ip").orderBy("uri").limit(60)
+    hits = spark.range(5_000, numPartitions=4).crossJoin(F.broadcast(searches)).withColumn("ip", F.concat("id", "uri"))
+    hits.drop("id").write.parquet(str(tmp_path / "tracking.parquet"))
+    found = approx.approx_distinct_ips_per_term(spark, str(tmp_path)).collect()
+    errors = [r["ips_est"] / 5_000 - 1 for r in found]
+    assert len(errors) == 60 and max(map(abs, errors)) <= 0.05
+    assert sum(e * e for e in errors) / 60 < 0.011**2  # 5% are then at least 4.5 standard deviations
+
+
 def test_approx_distinct_phrases_within_bounds(spark, tables):
     exact = {r[0]: (r[1], r[2]) for r in duck_rows(
         "SELECT year_month, count(*), count(DISTINCT phrase) FROM (" + duckdb_statement("tag_search_phrases")
