@@ -238,6 +238,11 @@ def page_model():
     return train(labelled_pages())
 
 
+def test_copies_of_a_text_are_one_training_text(spark):
+    copies = spark.range(9_000).selectExpr("'same' text", "int(id % 3 = 0) toxic", "'en' lang")
+    assert [tuple(r) for r in toxicity.training_texts(copies).collect()] == [("same", 0.0, "en")]
+
+
 def test_main_text_directly_in_the_body(page_model):
     menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
     page = f"<body>{menu}First paragraph<br><br>second<hr>third</body>"
