@@ -13,19 +13,19 @@ ORDER = 5
 PADDING = bytes(ORDER)  # stands before the first byte of a text
 
 
-def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The grams of all texts, with the places where those of each text start and end.
-
-    Between the texts lie ``ORDER`` grams that belong to none.
-    """
+def grams(texts: list[bytes]) -> np.ndarray:
+    """The gram of every byte of all texts, in order."""
     data = np.frombuffer(b"".join([PADDING + text for text in texts]), np.uint8)
     count = max(len(data) - ORDER, 0)
     out = np.zeros(count, np.uint64)
     for back in range(1, ORDER + 1):
-        out = (out << np.uint64(8)) | data[ORDER - back : ORDER - back + count]
-    sizes = np.array([len(text) for text in texts], np.int64)
-    starts = np.cumsum(sizes + ORDER) - sizes - ORDER
-    return (out << np.uint64(8)) | data[ORDER:], starts, starts + sizes
+        out <<= np.uint64(8)
+        out |= data[ORDER - back : ORDER - back + count]
+    out <<= np.uint64(8)
+    out |= data[ORDER:]
+    sizes = np.full((len(texts), 2), ORDER)
+    sizes[:, 0] = [len(text) for text in texts]
+    return out[np.repeat(np.tile([True, False], len(texts)), sizes.ravel())[:count]]
 
 
 def _entries(grams: np.ndarray, counts: np.ndarray, order: int):

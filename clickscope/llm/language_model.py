@@ -21,7 +21,9 @@ from clickscope.llm.byte_contexts import ORDER, grams, log_probabilities
 from clickscope.session import materialize
 
 END = b""  # counts as the last token of every text; no word is empty
-PIECE_BYTES = 4 << 20  # texts are worked on in pieces of about this size
+# Texts are worked on in pieces of about so many bytes, and no more texts than 16 bits can number.
+PIECE_BYTES = 4 << 20
+PIECE_TEXTS = 1 << 16
 SCORES = "doc_id long, n_tokens long, n_known long, base_sum double, score double"
 
 
@@ -29,7 +31,7 @@ def _words(texts: pa.ChunkedArray) -> Iterator[tuple[slice, list[list[bytes]]]]:
     """The lower-cased words of each text, for about ``PIECE_BYTES`` of text at a time, with their place."""
     texts = texts.cast(pa.large_binary())
     piece = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // PIECE_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+    edges = sorted({*range(0, len(texts), PIECE_TEXTS), *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)})
     for first, last in zip(edges, edges[1:]):
         yield slice(first, last), [(text or b"").lower().split() for text in texts[first:last].to_pylist()]
 
@@ -51,14 +53,9 @@ def count_block(texts: pa.Table) -> pa.Table:
                 words[END] += 1
             else:
                 asked.update(own)
-        keys, starts, ends = grams(_lines(part))
-        learned = np.zeros(len(keys) + 1, np.int64)  # 1: in a training text, 2: in another one
-        kind = np.where(training[place], 1, 2)
-        np.add.at(learned, starts, kind)
-        np.subtract.at(learned, ends, kind)
-        learned = np.cumsum(learned)[:-1]
-        inside = learned > 0
-        own, n = np.unique(keys[inside] << np.uint64(1) | (learned[inside] == 1), return_counts=True)
+        lines = _lines(part)
+        learned = np.repeat(training[place].astype(np.uint64), [len(line) for line in lines])
+        own, n = np.unique(grams(lines) << np.uint64(1) | learned, return_counts=True)
         found.append(own >> np.uint64(1))
         times.append(n * (own & np.uint64(1)).astype(np.int64))
     keys, place = np.unique(np.concatenate(found), return_inverse=True)
@@ -69,7 +66,7 @@ def count_block(texts: pa.Table) -> pa.Table:
     return pa.table(
         {
             "block": pa.repeat(texts["block"][0], size),
-            "word": pa.array([*words, *[None] * len(keys)], pa.binary()),
+            "word": pa.concat_arrays([pa.array(words, pa.binary()), pa.nulls(len(keys), pa.binary())]),
             "gram": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(keys.view(np.int64))]),
             "n": np.concatenate([np.fromiter(words.values(), np.int64, len(words)), counts]),
         }
@@ -83,7 +80,7 @@ def score_block(entries: pa.Table, texts: pa.Table) -> pa.Table:
     """
     is_word = entries["word"].is_valid()
     words = entries.filter(is_word)
-    counts = dict(zip(words["word"].to_pylist(), words["value"].to_numpy()))
+    counts = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
     trie = entries.filter(entries["gram"].is_valid()).sort_by("gram")
     known, values = trie["gram"].to_numpy().view(np.uint64), trie["value"].to_numpy()
     sums, scores = [], [np.zeros(0)]
@@ -91,9 +88,13 @@ def score_block(entries: pa.Table, texts: pa.Table) -> pa.Table:
         for own in part:
             times = np.fromiter(map(counts.__getitem__, [*own, END]), np.float64, len(own) + 1)
             sums.append((len(times), int((times > 0).sum()), float(np.log10(times + 1).sum())))
-        keys, starts, ends = grams(_lines(part))
-        each = np.append(values[np.searchsorted(known, keys).clip(max=len(known) - 1)], 0)
-        scores.append(np.add.reduceat(each, np.stack([starts, ends], axis=1).ravel())[::2])
+        lines = _lines(part)
+        owner = np.repeat(np.arange(len(lines), dtype=np.uint64), [len(line) for line in lines])
+        each = np.sort(grams(lines) << np.uint64(16) | owner)  # equal grams side by side are looked up once
+        keys = each >> np.uint64(16)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        value = np.repeat(values[np.searchsorted(known, keys[starts])], np.diff(starts, append=len(keys)))
+        scores.append(np.bincount((each & np.uint64(PIECE_TEXTS - 1)).astype(np.int64), value, len(lines)))
     n_tokens, n_known, base_sum = zip(*sums)
     return pa.table(
         {
