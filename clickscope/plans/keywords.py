@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.functions import encode_phrase, java_string_hash, search_phrase
+from clickscope.functions import encode_phrase, is_valid_day_key, java_string_hash, search_phrase
 from clickscope.operators import assign_new_ids, filter_day, latest_per_key
 from clickscope.schema import KEYWORD_COLUMNS
-from clickscope.session import cut_lineage
+from clickscope.session import cut_lineage, work_folder
 from clickscope.sources import tables as T
 from clickscope.sources.sinks import append_rows, write_new_version
 
@@ -191,3 +191,73 @@ def read_keywords_for_day(
         query += " AND keyword = :keyword"
         args["keyword"] = keyword
     return spark.sql(query, args=args, kw=T.keywords(spark, tables))
+
+
+def phrase_counts_by_day(tracking: DataFrame) -> DataFrame:
+    """Page views per stored day and search phrase: ``year_month_date``, ``keyword``, ``searches``.
+
+    Keys that are no calendar day are left out.
+    """
+    rows = tracking.where(is_valid_day_key("year_month")).select(
+        F.col("year_month").alias("year_month_date"), search_phrase("uri").alias("keyword")
+    )
+    return rows.where("keyword is not null").groupBy("year_month_date", "keyword").agg(F.count("*").alias("searches"))
+
+
+def missing_keyword_rows(counts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Keyword rows, with new ids, for each day's phrases that the table has no row for.
+
+    Texts are compared as they are: case and spaces matter. An existing row with another
+    count is left alone.
+    """
+    missing = cut_lineage(counts.join(keywords.select("year_month_date", "keyword"), ["year_month_date", "keyword"], "left_anti"))
+    rows = missing.select("year_month_date", "keyword", java_string_hash("keyword").alias("hash_value"), F.col("searches").alias("count"))
+    return assign_new_ids(rows, ["year_month_date", "keyword"], _max_id(keywords)).select(*KEYWORD_COLUMNS)
+
+
+def fill_keyword_gaps(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Append the phrase counts that the keyword table lacks on any day, and report each day.
+
+    The rows go to ``target``, normally the keyword table's own folder, where a second run then
+    finds nothing to add; by default they are written to a work folder. Returns per day with
+    phrases: its ``phrases``, the table's rows of the day before the run, and the rows written.
+    """
+    keywords = T.keywords(spark, tables)
+    counts = cut_lineage(phrase_counts_by_day(T.tracking(spark, tables)))
+    before = cut_lineage(keywords.groupBy("year_month_date").agg(F.count("*").alias("rows_before")))
+    new_rows = cut_lineage(missing_keyword_rows(counts, keywords))
+    append_rows(new_rows, path=target or f"{work_folder(spark, 'keyword-gaps')}/keywords")
+    written = new_rows.groupBy("year_month_date").agg(F.count("*").alias("rows_written"))
+    days = counts.groupBy("year_month_date").agg(F.count("*").alias("phrases"))
+    zero = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return (
+        days.join(before, "year_month_date", "left")
+        .join(written, "year_month_date", "left")
+        .select("year_month_date", "phrases", zero("rows_before"), zero("rows_written"))
+    )
+
+
+def reconcile_keyword_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Phrases of a day whose page views and keyword rows do not agree.
+
+    They agree when the table has one row for the phrase, with the number of page views as
+    its count. Only days with page views are compared, and only rows with a keyword.
+    """
+    tracking = T.tracking(spark, tables)
+    days = tracking.where(is_valid_day_key("year_month")).select(F.col("year_month").alias("year_month_date")).distinct()
+    stored = (
+        T.keywords(spark, tables)
+        .where("keyword is not null")
+        .groupBy("year_month_date", "keyword")
+        .agg(F.count("*").alias("stored_rows"), F.sum("count").alias("stored_count"))
+        .join(days, "year_month_date", "left_semi")
+    )
+    both = phrase_counts_by_day(tracking).join(stored, ["year_month_date", "keyword"], "full").select(
+        F.col("year_month_date").alias("year_month"),
+        F.col("keyword").alias("phrase"),
+        F.coalesce("searches", F.lit(0).cast("bigint")).alias("searches"),
+        F.coalesce("stored_rows", F.lit(0).cast("bigint")).alias("stored_rows"),
+        "stored_count",
+    )
+    agree = (F.col("stored_rows") == 1) & F.col("stored_count").eqNullSafe(F.col("searches"))
+    return both.where(~agree)

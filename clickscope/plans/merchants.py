@@ -11,19 +11,28 @@ both sides.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions import is_product_click, product_id
-from clickscope.operators import filter_day
+from clickscope.operators import filter_day, filter_time_range, top_n_with_ties
+from clickscope.session import cut_lineage
 from clickscope.sources import tables as T
 
 log = logging.getLogger("clickscope")
 
 DEFAULT_DAY = 20250614
 DEFAULT_MERCHANT = 1
+MONTH = (
+    dt.datetime.fromisoformat("2025-06-01T00:00:00+07:00"),
+    dt.datetime.fromisoformat("2025-06-30T23:59:59+07:00"),
+)
+
+# Sessions with more products are paired in parts of about this many, each pair of parts by itself.
+PRODUCTS_AT_A_TIME = 1_000
 
 # White space removed when auditing list lines: space, tab, CR, LF.
 _LINE_SPACE = " \t\r\n"
@@ -163,3 +172,61 @@ def merchant_list_audit(spark: SparkSession, tables: str) -> DataFrame:
 def tag_product_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Every page view with the product id of its URL (second-to-last segment) or null."""
     return T.tracking(spark, tables).select("year_month", "at", "uri", product_id("uri").alias("product_id"))
+
+
+def merchant_month_report(
+    tracking: DataFrame, lists: DataFrame, start: dt.datetime = MONTH[0], end: dt.datetime = MONTH[1]
+) -> DataFrame:
+    """Every merchant's list lines, those that equal a clicked product, and the clicks of these.
+
+    ``lists`` has the lines of all merchants' lists (``merchant_id``, ``product_id``; see
+    ``sources.read_id_lists``); a repeated line counts each time. Both times are exclusive.
+    Merchants without clicks get zeros.
+    """
+    counts = product_click_counts_of(filter_time_range(tracking, start, end))
+    return (
+        lists.join(counts, "product_id", "left")
+        .groupBy("merchant_id")
+        .agg(
+            F.count(F.lit(1)).alias("list_lines"),
+            F.count("clicks").alias("matched_products"),
+            F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("total_clicks"),
+        )
+    )
+
+
+def log_merchant_report(report: DataFrame) -> int:
+    """Log one line per merchant; returns how many there are."""
+    merchants = 0
+    for row in report.orderBy("merchant_id").toLocalIterator():
+        log.info("merchant %s: %s of %s listed products clicked, %s clicks", row[0], row[2], row[1], row[3])
+        merchants += 1
+    return merchants
+
+
+def count_pairs(items: DataFrame, group: str, item: str, at_a_time: int = PRODUCTS_AT_A_TIME) -> DataFrame:
+    """In how many groups each two different items occur together: ``a`` < ``b`` and ``together``.
+
+    A group of n items has n * n / 2 pairs, too many for one task where a crawler has seen the
+    whole shop. So the items of a large group are dealt into parts, and each two parts meet
+    in a join key of their own.
+    """
+    known = cut_lineage(items.select(group, item).distinct())
+    sizes = known.groupBy(group).agg(F.ceil(F.count("*") / at_a_time).cast("int").alias("parts"))
+    sized = cut_lineage(known.join(cut_lineage(sizes), group).withColumn("part", F.pmod(F.xxhash64(item), "parts")))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - F.lit(1).cast("bigint")))
+    left = sized.select(group, F.col(item).alias("a"), F.col("part").alias("a_part"), every.alias("b_part"))
+    right = sized.select(group, F.col(item).alias("b"), F.col("part").alias("b_part"), every.alias("a_part"))
+    pairs = left.join(right, [group, "a_part", "b_part"]).where("a < b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+
+
+def also_clicked_products(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+    """For each product, the ``top`` others clicked in most of the same sessions, ties kept."""
+    known = clicks(T.tracking(spark, tables)).where("session_id is not null")
+    pairs = count_pairs(known, "session_id", "product_id")
+    ways = F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("q")), F.struct(F.col("b").alias("p"), F.col("a").alias("q")))
+    both = pairs.select(F.explode(ways).alias("way"), F.col("together").alias("sessions")).select(
+        F.col("way.p").alias("product_id"), F.col("way.q").alias("other_product_id"), "sessions"
+    )
+    return top_n_with_ties(both, ["product_id"], "sessions", top)

@@ -8,7 +8,7 @@ the table they read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions import local_day_key
@@ -18,6 +18,8 @@ from clickscope.sources import tables as T
 from clickscope.sources.sinks import append_rows, write_new_version
 
 STORE_KEY = ["year_month", "at"]
+DEFAULT_ERASED = ("u42",)
+_ID_SPACE = " \t\r\n"  # around visitor ids
 
 
 def load_tracking(spark: SparkSession, tables: str) -> DataFrame:
@@ -194,3 +196,58 @@ def late_feed_events(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("arrival_day", "event_day")
         .agg(F.count(F.lit(1)).alias("row_count"), F.max("lag_ms").alias("max_lag_ms"))
     )
+
+
+def rows_of_visitors(visitors: list[str] | tuple[str, ...]) -> F.Column:
+    """Whether a row's visitor is one of ``visitors``, whatever the case of the id and the white space around it.
+
+    Never null: a row without a visitor id is nobody's.
+    """
+    listed = [v.strip(_ID_SPACE).lower() for v in visitors]
+    own = F.lower(F.trim(F.col("user_id"), F.lit(_ID_SPACE)))
+    return F.coalesce(own.isin([v for v in listed if v]), F.lit(False))
+
+
+def erase_visitors(spark: SparkSession, tables: str, visitors: list[str] | tuple[str, ...] = DEFAULT_ERASED) -> DataFrame:
+    """All page views but those of ``visitors``."""
+    return T.tracking(spark, tables).where(~rows_of_visitors(visitors))
+
+
+def write_without_visitors(
+    spark: SparkSession, tables: str, visitors: list[str] | tuple[str, ...], store: str, feed: str
+) -> dict[str, int]:
+    """Write new versions of the store and the feed without the rows of ``visitors``; returns the rows removed from each.
+
+    Both are cleaned, so that a later load of the feed does not bring the page views back. The
+    old versions are left for the caller to delete.
+    """
+    removed = {}
+    for name, path in (("tracking", store), ("tracking_feed", feed)):
+        seen = Observation(f"erased from {name}")
+        rows = T.read_table(spark, tables, name).observe(seen, F.count_if(rows_of_visitors(visitors)).alias("removed"))
+        kept = rows.where(~rows_of_visitors(visitors))
+        write_new_version(kept, path, partition_by=["year_month"] if name == "tracking" else None)
+        removed[name] = int(seen.get["removed"])
+    return removed
+
+
+def merge_events(tracking: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every event of the store and the feed once, under its own local day.
+
+    Events are equal when all seven event columns are, nulls included. Deliveries without an
+    instant have no day and are left out.
+    """
+    delivered = feed.where("at is not null").select(*EVENT_COLUMNS)
+    events = tracking.select(*EVENT_COLUMNS).unionByName(delivered).dropDuplicates()
+    return events.select(local_day_key("at").alias("year_month"), *EVENT_COLUMNS)
+
+
+def rebuild_event_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The event store made anew from stored and delivered page views, late deliveries included."""
+    return merge_events(T.tracking(spark, tables), T.tracking_feed(spark, tables))
+
+
+def write_rebuilt_store(spark: SparkSession, tables: str, path: str, quarantine: str) -> int:
+    """Write the rebuilt store as a new version by day; returns the deliveries put into ``quarantine`` with a reason."""
+    write_tracking_version(rebuild_event_store(spark, tables), path)
+    return append_rows(quarantined_feed(T.tracking_feed(spark, tables)), path=quarantine)

@@ -5,6 +5,7 @@ from clickscope.sources.sinks import append_rows, export_report, write_new_versi
 from clickscope.sources.tables import (
     load_tracking,
     read_id_list,
+    read_id_lists,
     read_table,
     read_with_schema,
     table_location,
@@ -15,6 +16,7 @@ __all__ = [
     "export_report",
     "load_tracking",
     "read_id_list",
+    "read_id_lists",
     "read_sql_table",
     "read_table",
     "read_with_schema",

@@ -92,3 +92,14 @@ def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     counts a line listed twice twice, as the list says.
     """
     return spark.read.text(path).select(F.col("value").alias("product_id"))
+
+
+def read_id_lists(spark: SparkSession, path: str, merchant: str = r"([0-9]+)[^/0-9]*$") -> DataFrame:
+    """The product-id lists of many merchants, one text file or folder each: ``merchant_id``, ``product_id``.
+
+    The first group of ``merchant``, a regular expression on a file's path, is the merchant's
+    id; by default the last number in it, as in ``lists/7.txt``. A line ends at LF, CR LF or CR.
+    All files are read in one scan, and large ones by several tasks.
+    """
+    merchant_id = F.regexp_extract(F.col("_metadata.file_path"), merchant, 1).cast("int")
+    return spark.read.text(path).select(merchant_id.alias("merchant_id"), F.col("value").alias("product_id"))

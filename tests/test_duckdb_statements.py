@@ -38,15 +38,18 @@ STREAMING = {
 }
 NAMES = [n for n in duckdb_statement_names() if n not in STREAMING]
 
+# New keyword rows may take any ids that no other row has; tests of these jobs check that they do.
+FREE_COLUMNS = {"append_keywords": ("id",), "merge_term_counts_into_keywords": ("id",)}
+
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb_statement(spark, sf001, name):
-    assert_same_rows(JOBS[name](spark, sf001), duckdb_statement(name), sf001)
+    assert_same_rows(JOBS[name](spark, sf001), duckdb_statement(name), sf001, FREE_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb_statement_on_odd_rows(spark, odd, name):
-    assert_same_rows(JOBS[name](spark, odd), duckdb_statement(name), odd)
+    assert_same_rows(JOBS[name](spark, odd), duckdb_statement(name), odd, FREE_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("name", sorted(STREAMING))

@@ -157,6 +157,14 @@ def test_append_keywords_ids_are_new_and_distinct(spark, tables):
     assert len(ids) == len(set(ids)) and min(ids) > top[0][0]
 
 
+def test_merged_keywords_keep_their_ids_and_get_new_ones(spark, tables):
+    ids = [r["id"] for r in keywords.merge_term_counts_into_keywords(spark, tables).collect()]
+    _, old = duck_rows("SELECT id FROM keywords", tables)
+    old = {row[0] for row in old}
+    assert len(ids) == len(set(ids)) and old <= set(ids)
+    assert all(i > max(old) for i in set(ids) - old)
+
+
 def test_crawler_scores_flag_the_crawler(spark, tables):
     scores = behavior.crawler_ip_detection(spark, tables)
     top = scores.orderBy(F.col("crawler_score").desc()).first()
