@@ -11,9 +11,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and turns joins whose side
@@ -97,6 +99,26 @@ def materialize(df, job: str):
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Intermediate tables of ``job``, deleted at the end of the block.
+
+    Yields a function that writes a table under a name and returns the written one. Whatever
+    is made from these tables must be stored elsewhere before the block ends.
+    """
+    folder = work_folder(spark, job)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    try:
+        yield store
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
 
