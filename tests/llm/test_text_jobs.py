@@ -227,7 +227,7 @@ def test_toxicity_on_texts_not_seen(spark):
     text = lambda toxic: " ".join(draw.choices(words, k=60) + ["zounds" + draw.choice("xyz")] * toxic)
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0), None) for i in range(600)] + [(600, None, 0, "en"), (601, "", 0, "en")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
-    network = toxicity.fit_classifier(frame.where("doc_id < 400"))
+    network = toxicity.fit_classifier(frame.where("doc_id < 400"), frame)
     scores = {r.doc_id: r.score for r in toxicity.score_texts(frame, network).collect()}
     assert len(scores) == 602 and all(0 <= s <= 1 for s in scores.values())
     assert np.mean([(scores[i] >= 0.7) == (i % 4 == 0) for i in range(400, 602) if i < 600]) > 0.95
@@ -239,8 +239,8 @@ def page_model():
 
 
 def test_copies_of_a_text_are_one_training_text(spark):
-    copies = spark.range(9_000).selectExpr("'same' text", "int(id % 3 = 0) toxic", "'en' lang")
-    assert [tuple(r) for r in toxicity.training_texts(copies).collect()] == [("same", 0.0, "en")]
+    copies = spark.range(9_000).selectExpr("id doc_id", "'same' text", "int(id % 3 = 0) toxic", "'en' lang")
+    assert [(r["text"], r["toxic"], r["lang"]) for r in toxicity.training_texts(copies.drop("toxic"), copies).collect()] == [("same", 0.0, "en")]
 
 
 def test_main_text_directly_in_the_body(page_model):
