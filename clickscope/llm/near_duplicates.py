@@ -10,7 +10,7 @@ threshold are compared shingle by shingle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickscope.llm.arrow import groups, text_pieces
 from clickscope.llm.words import mix, powers, shingles_by_text, word_hashes
 from clickscope.operators import bipartite_components
-from clickscope.session import materialize
+from clickscope.session import materialize, scratch
 
 SHINGLE = 5
 REGISTER_BITS = 9
@@ -165,25 +165,15 @@ def link_candidates(candidates: DataFrame, threshold: int) -> DataFrame:
     return dealt.mapInArrow(link, "doc_id long, linked_to long")
 
 
-def find_near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
-    """Group documents linked, directly or through others, by a shingle similarity of ``threshold`` percent.
+def _candidate_groups(sketches: DataFrame, texts: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The groups of texts to compare (``bucket``, ``low``, ``high``), one row per text of a group.
 
-    Returns per document ``n_shingles``, ``component_id`` (the smallest document
-    id of its group) and ``kept`` (whether it is that document). A text of one to
-    four words is one shingle; a null, empty or blank text is linked with nothing.
-
-    Equal word sequences are one text from the start, so thousands of copies cost
-    no more than one. Groups that hold the same texts are compared once; groups
-    too large for one task are compared block by block.
+    Most bands belong to one text only. They are found by their number alone, and everything
+    else is worked out for the few that are left.
     """
-    sketches = materialize(sketch_documents(documents), "sketches")
-    texts = materialize(
-        sketches.where("n_shingles > 0")
-        .groupBy("text_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
-        "distinct-texts",
-    )
-    banded = texts.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    banded = sketches.join(texts.select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = store(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared-bands")
+    banded = store(banded.join(shared, "bucket"), "band-members")
     same_texts = ["n", "first", "last", "mixed", "shingles"]
     buckets = (
         banded.groupBy("bucket")
@@ -194,30 +184,51 @@ def find_near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame
             F.bit_xor(F.xxhash64("doc_id")).alias("mixed"),
             F.sum("n_shingles").alias("shingles"),
         )
-        .where("n > 1")
         .groupBy(*same_texts)
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
     )
     part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    members = (
-        banded.join(buckets, "bucket")
+    return (
+        banded.join(store(buckets, "buckets"), "bucket")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("bucket", "doc_id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
-    candidates = members.join(documents.select("doc_id", "text"), "doc_id")
-    links = link_candidates(candidates, threshold)
-    components = bipartite_components(links, "doc_id", "linked_to", "component_id")
-    classes = materialize(
-        texts.select("text_key", "doc_id")
-        .join(components, "doc_id", "left")
-        .select("text_key", F.coalesce("component_id", "doc_id").alias("component_id")),
-        "text-classes",
-    )
-    found = sketches.select("doc_id", "text_key", "n_shingles").join(classes, "text_key", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+
+
+def find_near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
+    """Group documents linked, directly or through others, by a shingle similarity of ``threshold`` percent.
+
+    Returns per document ``n_shingles``, ``component_id`` (the smallest document
+    id of its group) and ``kept`` (whether it is that document). A text of one to
+    four words is one shingle; a null, empty or blank text is linked with nothing.
+
+    Equal word sequences are one text from the start, so thousands of copies cost
+    no more than one. Groups that hold the same texts are compared once; groups
+    too large for one task are compared block by block.
+    """
+    with scratch(documents.sparkSession, "near-duplicates") as store:
+        sketches = store(sketch_documents(documents), "sketches")
+        texts = (
+            sketches.where("n_shingles > 0")
+            .groupBy("text_key")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+        )
+        texts = store(texts, "distinct-texts")
+        candidates = _candidate_groups(sketches, texts, store).join(documents.select("doc_id", "text"), "doc_id")
+        links = link_candidates(candidates, threshold)
+        components = bipartite_components(links, "doc_id", "linked_to", "component_id")
+        classes = store(
+            texts.select("text_key", "doc_id")
+            .join(components, "doc_id", "left")
+            .select("text_key", F.coalesce("component_id", "doc_id").alias("component_id")),
+            "text-classes",
+        )
+        found = sketches.select("doc_id", "text_key", "n_shingles").join(classes, "text_key", "left")
+        component = F.coalesce("component_id", "doc_id")
+        kept = (component == F.col("doc_id")).alias("kept")
+        return materialize(found.select("doc_id", "n_shingles", component.alias("component_id"), kept), "near-duplicates")
 
 
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ puts equal stretches next to each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from clickscope.llm.arrow import groups, text_pieces
 from clickscope.llm.suffix_array import suffix_array
 from clickscope.llm.words import mix, powers
-from clickscope.session import materialize
+from clickscope.session import materialize, scratch
 
 LENGTH = 200
 GRAM = 64
@@ -169,13 +169,13 @@ def _sort_groups(contexts: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(sort, f"gram long, context long, spans {SPANS_SQL}")
 
 
-def _count_stretches(contexts: DataFrame, length: int) -> DataFrame:
+def _count_stretches(contexts: DataFrame, length: int, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The same spans for grams with very many surroundings: every stretch is counted by its digest."""
     places = F.sequence(F.lit(1), F.length("bytes") - (length - 1))
     stretches = contexts.select("gram", "context", "copies", "bytes", F.explode(places).alias("place")).select(
         "gram", "context", "copies", "place", F.md5(F.substring("bytes", F.col("place"), F.lit(length))).alias("digest")
     )
-    stretches = materialize(stretches, "stretches")
+    stretches = store(stretches, "stretches")
     repeated = stretches.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1").select("digest")
     span = F.struct((F.col("place") - 1).cast("long").alias("first"), (F.col("place") - 1 + length).cast("long").alias("end"))
     return stretches.join(repeated, "digest").groupBy("gram", "context").agg(F.collect_list(span).alias("spans"))
@@ -183,30 +183,32 @@ def _count_stretches(contexts: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document with repeated stretches: ``spans`` of bytes they cover, in no order, which may overlap."""
-    runs = materialize(find_surroundings(documents, length), "surroundings")
-    grams = runs.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
-    # Stored before the join, so that adaptive execution can split a very common gram between tasks.
-    grams = materialize(grams.where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("differ")), "grams")
-    runs = materialize(runs.join(grams, "gram"), "repeated-grams")
-
-    one = F.min(F.struct("doc_id", "start", "stretches"))
-    places = runs.where("differ").groupBy("gram", "context").agg(one.alias("one"), F.count("*").alias("copies"))
-    places = materialize(places.select("gram", "context", "copies", "one.*"), "contexts")
-    sizes = places.groupBy("gram").agg(F.sum(F.col("stretches") + length).alias("size"))
-    crowded = materialize(sizes.where(F.col("size") > GROUP_BYTES).select("gram", F.lit(True).alias("crowded")), "crowded")
-    places = places.join(crowded, "gram", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
-    contexts = materialize(_read_contexts(documents, places, length), "context-bytes")
-    sorted_spans = _sort_groups(contexts.where("not crowded"), length)
-    counted_spans = _count_stretches(contexts.where("crowded"), length)
-    spans = materialize(sorted_spans.unionByName(counted_spans), "context-spans")
-
-    start, end = F.col("start"), F.col("start") + F.col("stretches") + (length - 1)
-    whole = F.array(F.struct(start.alias("first"), end.alias("end")))
-    moved = F.transform("spans", lambda s: F.struct((s["first"] + start).alias("first"), (s["end"] + start).alias("end")))
-    found = runs.join(spans, ["gram", "context"], "left").select(
-        "doc_id", F.when(F.col("differ"), moved).otherwise(whole).alias("spans")
-    )
-    return found.where("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    with scratch(documents.sparkSession, "repeated-passages") as store:
+        runs = store(find_surroundings(documents, length), "surroundings")
+        grams = runs.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
+        # Stored before the join, so that adaptive execution can split a very common gram between tasks.
+        grams = store(grams.where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("differ")), "grams")
+        runs = store(runs.join(grams, "gram"), "repeated-grams")
+
+        one = F.min(F.struct("doc_id", "start", "stretches"))
+        places = runs.where("differ").groupBy("gram", "context").agg(one.alias("one"), F.count("*").alias("copies"))
+        places = store(places.select("gram", "context", "copies", "one.*"), "contexts")
+        sizes = places.groupBy("gram").agg(F.sum(F.col("stretches") + length).alias("size"))
+        crowded = store(sizes.where(F.col("size") > GROUP_BYTES).select("gram", F.lit(True).alias("crowded")), "crowded")
+        places = places.join(crowded, "gram", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+        contexts = store(_read_contexts(documents, places, length), "context-bytes")
+        sorted_spans = _sort_groups(contexts.where("not crowded"), length)
+        counted_spans = _count_stretches(contexts.where("crowded"), length, store)
+        spans = store(sorted_spans.unionByName(counted_spans), "context-spans")
+
+        start, end = F.col("start"), F.col("start") + F.col("stretches") + (length - 1)
+        whole = F.array(F.struct(start.alias("first"), end.alias("end")))
+        moved = F.transform("spans", lambda s: F.struct((s["first"] + start).alias("first"), (s["end"] + start).alias("end")))
+        found = runs.join(spans, ["gram", "context"], "left").select(
+            "doc_id", F.when(F.col("differ"), moved).otherwise(whole).alias("spans")
+        )
+        spans = found.where("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        return materialize(spans, "repeated-spans")
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -22,10 +22,12 @@ from clickscope.session import materialize
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the current quality policy.
 
-    The ledger is stored first: a filter on it would otherwise be moved in front
-    of the measurements, with a copy of them for every rule.
+    Whether a document passes depends on the row's number as far as Spark can see. Otherwise
+    it would move the filter in front of the measurements, with a copy of them for every rule.
     """
-    return materialize(build_ledger(docs), "quality-ledger").where(passes()).select(*docs.columns)
+    ledger = build_ledger(docs.select(F.struct("*").alias("document"), "text"))
+    failures = F.when(F.monotonically_increasing_id() >= 0, F.col("failures"))
+    return ledger.withColumn("failures", failures).where(passes()).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
