@@ -3,11 +3,13 @@
 The byte model predicts each byte from up to five before it (see ``byte_contexts``). Its trie of
 contexts and the table of word counts grow with the corpus, so neither is ever in one place:
 Spark counts them by key, and each block of documents gets the entries that its texts need.
+
+An entry's key is a gram or, from ``WORD`` on, a hash of a word. The hash has 62 bits, so even
+among a billion different words two will hardly share one.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,59 +20,52 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.blocks import in_blocks
 from clickscope.llm.byte_contexts import ORDER, grams, log_probabilities
-from clickscope.session import materialize
+from clickscope.llm.words import word_hashes
+from clickscope.session import materialize, scratch
 
-END = b""  # counts as the last token of every text; no word is empty
+WORD = 1 << 62
+END = np.uint64(2 * WORD - 1)  # counts as the last word of every text
 # Texts are worked on in pieces of about so many bytes, and no more texts than 16 bits can number.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 PIECE_TEXTS = 1 << 16
 SCORES = "doc_id long, n_tokens long, n_known long, base_sum double, score double"
 
 
-def _words(texts: pa.ChunkedArray) -> Iterator[tuple[slice, list[list[bytes]]]]:
-    """The lower-cased words of each text, for about ``PIECE_BYTES`` of text at a time, with their place."""
+def _lines(texts: pa.ChunkedArray) -> Iterator[tuple[slice, list[bytes]]]:
+    """Texts as the models see them: lower-cased words with one space between them, and an end.
+
+    Yields about ``PIECE_BYTES`` of text at a time, with its place.
+    """
     texts = texts.cast(pa.large_binary())
     piece = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // PIECE_BYTES
     edges = sorted({*range(0, len(texts), PIECE_TEXTS), *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)})
     for first, last in zip(edges, edges[1:]):
-        yield slice(first, last), [(text or b"").lower().split() for text in texts[first:last].to_pylist()]
+        yield slice(first, last), [b" ".join((text or b"").lower().split()) + b"\n" for text in texts[first:last].to_pylist()]
 
 
-def _lines(words: list[list[bytes]]) -> list[bytes]:
-    """Texts as the byte model sees them: words with one space between them, and an end."""
-    return [b" ".join(own) + b"\n" for own in words]
+def _words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words of some texts and their ends, and the text of each."""
+    offsets = np.cumsum([0, *map(len, lines)])
+    hashes, bounds = word_hashes(np.frombuffer(b"".join(lines), np.uint8), offsets)
+    texts = np.arange(len(lines))
+    keys = np.append(hashes >> np.uint64(2) | np.uint64(WORD), np.full(len(lines), END))
+    return keys, np.append(np.repeat(texts, np.diff(bounds)), texts)
 
 
 def count_block(texts: pa.Table) -> pa.Table:
-    """The different words and grams of a block's texts, with how often its training texts have each."""
-    words, asked = Counter(), set()
+    """The different entries that a block's texts need, with how often its training texts have each."""
     found, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    training = texts["training"].to_numpy()
-    for place, part in _words(texts["text"]):
-        for own, learn in zip(part, training[place].tolist()):
-            if learn:
-                words.update(own)
-                words[END] += 1
-            else:
-                asked.update(own)
-        lines = _lines(part)
-        learned = np.repeat(training[place].astype(np.uint64), [len(line) for line in lines])
-        own, n = np.unique(grams(lines) << np.uint64(1) | learned, return_counts=True)
-        found.append(own >> np.uint64(1))
-        times.append(n * (own & np.uint64(1)).astype(np.int64))
+    training = texts["training"].to_numpy().astype(np.uint64)
+    for place, lines in _lines(texts["text"]):
+        words, text = _words(lines)
+        learned = training[place]
+        for keys, learn in ((grams(lines), np.repeat(learned, [len(line) for line in lines])), (words, learned[text])):
+            own, n = np.unique(keys << np.uint64(1) | learn, return_counts=True)
+            found.append(own >> np.uint64(1))
+            times.append(n * (own & np.uint64(1)).astype(np.int64))
     keys, place = np.unique(np.concatenate(found), return_inverse=True)
     counts = np.bincount(place, np.concatenate(times), len(keys)).astype(np.int64)
-    for word in (asked | {END}) - words.keys():
-        words[word] = 0
-    size = len(words) + len(keys)
-    return pa.table(
-        {
-            "block": pa.repeat(texts["block"][0], size),
-            "word": pa.concat_arrays([pa.array(words, pa.binary()), pa.nulls(len(keys), pa.binary())]),
-            "gram": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(keys.view(np.int64))]),
-            "n": np.concatenate([np.fromiter(words.values(), np.int64, len(words)), counts]),
-        }
-    )
+    return pa.table({"block": pa.repeat(texts["block"][0], len(keys)), "entry": keys.view(np.int64), "n": counts})
 
 
 def score_block(entries: pa.Table, texts: pa.Table) -> pa.Table:
@@ -78,33 +73,23 @@ def score_block(entries: pa.Table, texts: pa.Table) -> pa.Table:
 
     The value of a word is its count, that of a gram its log10 probability.
     """
-    is_word = entries["word"].is_valid()
-    words = entries.filter(is_word)
-    counts = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
-    trie = entries.filter(entries["gram"].is_valid()).sort_by("gram")
-    known, values = trie["gram"].to_numpy().view(np.uint64), trie["value"].to_numpy()
-    sums, scores = [], [np.zeros(0)]
-    for _, part in _words(texts["text"]):
-        for own in part:
-            times = np.fromiter(map(counts.__getitem__, [*own, END]), np.float64, len(own) + 1)
-            sums.append((len(times), int((times > 0).sum()), float(np.log10(times + 1).sum())))
-        lines = _lines(part)
+    known, values = entries["entry"].to_numpy().view(np.uint64), entries["value"].to_numpy()
+    order = np.argsort(known)
+    known, values = known[order], values[order]
+    parts = []
+    for _, lines in _lines(texts["text"]):
+        words, text = _words(lines)
+        times = values[np.searchsorted(known, words)]
         owner = np.repeat(np.arange(len(lines), dtype=np.uint64), [len(line) for line in lines])
         each = np.sort(grams(lines) << np.uint64(16) | owner)  # equal grams side by side are looked up once
         keys = each >> np.uint64(16)
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         value = np.repeat(values[np.searchsorted(known, keys[starts])], np.diff(starts, append=len(keys)))
-        scores.append(np.bincount((each & np.uint64(PIECE_TEXTS - 1)).astype(np.int64), value, len(lines)))
-    n_tokens, n_known, base_sum = zip(*sums)
-    return pa.table(
-        {
-            "doc_id": texts["doc_id"],
-            "n_tokens": pa.array(n_tokens, pa.int64()),
-            "n_known": pa.array(n_known, pa.int64()),
-            "base_sum": pa.array(base_sum, pa.float64()),
-            "score": np.concatenate(scores),
-        }
-    )
+        owner = (each & np.uint64(PIECE_TEXTS - 1)).astype(np.int64)
+        count = lambda of, weights=None: np.bincount(of, weights, len(lines))
+        parts.append((count(text), count(text[times > 0]), count(text, np.log10(times + 1)), count(owner, value)))
+    columns = map(np.concatenate, zip(*parts))
+    return pa.table({"doc_id": texts["doc_id"]} | dict(zip(("n_tokens", "n_known", "base_sum", "score"), columns)))
 
 
 def _predict(counts: DataFrame) -> DataFrame:
@@ -113,17 +98,17 @@ def _predict(counts: DataFrame) -> DataFrame:
     Contexts with the same nearest two bytes form a task of their own. It holds different
     grams only, so its size follows the variety of the language and not the size of the corpus.
     """
-    context = F.shiftright("gram", 8 * ORDER)
-    after = counts.groupBy(context.alias("byte"), F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n"))
+    context = F.shiftright("entry", 8 * ORDER)
+    after = counts.groupBy(context.alias("byte"), F.col("entry").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n"))
     followers = np.zeros((256, 256))
     for row in after.where("n > 0").toLocalIterator():  # 65,536 rows at most
         followers[row["byte"], row["next"]] = row["n"]
 
     def predict(own: pa.Table) -> pa.Table:
-        values = log_probabilities(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy(), followers)
-        return pa.table({"gram": own["gram"], "value": values})
+        values = log_probabilities(own["entry"].to_numpy().view(np.uint64), own["n"].to_numpy(), followers)
+        return pa.table({"entry": own["entry"], "value": values})
 
-    return counts.groupBy(F.shiftright("gram", 8 * (ORDER - 1))).applyInArrow(predict, "gram long, value double")
+    return counts.groupBy(F.shiftright("entry", 8 * (ORDER - 1))).applyInArrow(predict, "entry long, value double")
 
 
 def score_documents(documents: DataFrame, training: Column) -> DataFrame:
@@ -136,20 +121,19 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     or blank text is an end only. Without training texts all bytes are equally likely.
     """
     texts = in_blocks(documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")))
-    entries = materialize(
-        texts.groupBy("block").applyInArrow(count_block, "block int, word binary, gram long, n long"), "block-entries"
-    )
-    words, trie = entries.where("word is not null"), entries.where("gram is not null")
-    counts = materialize(words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    gram_counts = materialize(trie.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
-    predictions = materialize(_predict(gram_counts), "gram-predictions")
-    train_tokens, variety = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    found = (
-        words.select("block", "word")
-        .join(counts.select("word", F.col("n").cast("double").alias("value")), "word")
-        .unionByName(trie.select("block", "gram").join(predictions, "gram"), allowMissingColumns=True)
-    )
-    scores = found.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(score_block, SCORES)
+    with scratch(documents.sparkSession, "language-model") as store:
+        needed = texts.groupBy("block").applyInArrow(count_block, "block int, entry long, n long")
+        # An entry has a row for each block at most, whatever its number of occurrences.
+        entries = store(needed.groupBy("entry").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "entries")
+        words, trie = entries.where(F.col("entry") >= WORD), entries.where(F.col("entry") < WORD)
+        predictions = store(_predict(trie.select("entry", "n")), "predictions")
+        train_tokens, variety = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        values = words.select("entry", "blocks", F.col("n").cast("double").alias("value")).unionByName(
+            trie.select("entry", "blocks").join(predictions, "entry")
+        )
+        found = values.select(F.explode("blocks").alias("block"), "entry", "value")
+        scores = found.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(score_block, SCORES)
+        scores = materialize(scores, "language-model-scores")
     unknown = float(np.log10(train_tokens + variety + 1))
     return scores.select(
         "doc_id",
