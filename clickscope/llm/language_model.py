@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.blocks import in_blocks
 from clickscope.llm.byte_contexts import ORDER, grams, log_probabilities
+from clickscope.llm.tally import Tally
 from clickscope.llm.words import word_hashes
 from clickscope.session import materialize, scratch
 
@@ -54,17 +55,15 @@ def _words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def count_block(texts: pa.Table) -> pa.Table:
     """The different entries that a block's texts need, with how often its training texts have each."""
-    found, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    tally = Tally()
     training = texts["training"].to_numpy().astype(np.uint64)
     for place, lines in _lines(texts["text"]):
         words, text = _words(lines)
         learned = training[place]
         for keys, learn in ((grams(lines), np.repeat(learned, [len(line) for line in lines])), (words, learned[text])):
             own, n = np.unique(keys << np.uint64(1) | learn, return_counts=True)
-            found.append(own >> np.uint64(1))
-            times.append(n * (own & np.uint64(1)).astype(np.int64))
-    keys, place = np.unique(np.concatenate(found), return_inverse=True)
-    counts = np.bincount(place, np.concatenate(times), len(keys)).astype(np.int64)
+            tally.add(own >> np.uint64(1), n * (own & np.uint64(1)).astype(np.int64))
+    keys, counts = tally.total()
     return pa.table({"block": pa.repeat(texts["block"][0], len(keys)), "entry": keys.view(np.int64), "n": counts})
 
 

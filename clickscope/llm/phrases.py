@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from clickscope.llm.blocks import in_blocks
 from clickscope.llm.phrase_trie import PhraseTrie, join_words, split_words
+from clickscope.llm.tally import Tally
 from clickscope.operators import assign_new_ids
 from clickscope.session import materialize, work_folder
 
 LONGEST = 5
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes over these
 PATHS = 1_000_000  # in a trie
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 19
 _TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 
 
@@ -40,10 +41,12 @@ def count_words(texts: pa.Table) -> pa.Table:
     counts: defaultdict[str, Counter] = defaultdict(Counter)
     for lang, text in _texts(texts):
         counts[lang].update(text.replace(b".", b" ").split())
-    rows = [(lang, word, n) for lang, own in counts.items() for word, n in own.items()]
-    lang, word, n = zip(*rows) if rows else ((), (), ())
-    columns = {"lang": pa.array(lang, pa.string()), "word": pa.array(word, pa.binary()), "n": pa.array(n, pa.int64())}
-    return pa.table({"block": pa.repeat(texts["block"][0], len(rows))} | columns)
+    parts = [
+        pa.table({"lang": pa.repeat(lang, len(own)), "word": pa.array(own, pa.binary()), "n": pa.array(own.values(), pa.int64())})
+        for lang, own in counts.items()
+    ]
+    words = pa.concat_tables(parts)
+    return words.add_column(0, "block", pa.repeat(texts["block"][0], len(words)))
 
 
 def number_words(entries: pa.Table, texts: pa.Table) -> pa.Table:
@@ -68,10 +71,14 @@ def _count_next(texts: DataFrame, trie: PhraseTrie) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(trie)  # PATHS phrases at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally(np.int64)
         for batch in batches:
             for words in batch.column("words"):
-                keys, counts = shared.value.count_next(np.frombuffer(words.as_buffer(), np.int32))
-                yield pa.RecordBatch.from_pydict({"key": keys, "n": counts})
+                tally.add(*shared.value.count_next(np.frombuffer(words.as_buffer(), np.int32)))
+                if len(tally) > PATHS:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, tally.total())), ["key", "n"])
+                    tally = Tally(np.int64)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, tally.total())), ["key", "n"])
 
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
