@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.arrow import text_pieces
-from clickscope.llm.files import new_file, open_input, open_output
+from clickscope.llm.files import deal_files, new_file, open_input, open_output
 from clickscope.llm.tokenization import default_vocabulary, word_encoder
 from clickscope.session import materialize, work_folder
 
@@ -167,7 +167,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
     # One row per file, so this running total is short at any size of input.
     before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    return placed.repartition(F.col("path")).mapInArrow(
+    return deal_files(placed).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 

@@ -163,4 +163,4 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     number = F.regexp_extract(split_url(F.col("url"))[1], r"/(\d{1,18})(?:\.html|/)?$", 1)
     documents = pages.select("page_id", F.when(number != "", number).cast("long").alias("doc_id"))
     bad = ((F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)).cast("int")
-    return judge_urls(pages, documents.join(labels, "doc_id").select("page_id", bad.alias("bad")))
+    return judge_urls(pages, documents.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("page_id", "bad"))

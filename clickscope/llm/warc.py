@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.arrow import text_pieces
-from clickscope.llm.files import new_file, open_input, open_output
+from clickscope.llm.files import deal_files, new_file, open_input, open_output
 from clickscope.session import materialize, work_folder
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -137,7 +137,7 @@ def link_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     )
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = digests.join(kept, "digest").where("page_id != refers_to").select("page_id", "refers_to")
-    return pages.join(revisits, "page_id", "left")
+    return pages.drop("refers_to").join(revisits, "page_id", "left")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -201,7 +201,7 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return files.repartition(F.col("path")).mapInArrow(read, columns + ", payload binary" * with_payload)
+    return deal_files(files).mapInArrow(read, columns + ", payload binary" * with_payload)
 
 
 def archive_digests(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickscope.llm import decontamination, near_duplicates, packing, quality, repeated_passages
 from clickscope.llm import token_files, toxicity, url_reputation, warc
+from clickscope.llm.files import deal_files
 from clickscope.llm.labelled_pages import labelled_pages
 from clickscope.llm.main_text import PageTree, train
 from clickscope.llm.suffix_array import suffix_array
@@ -170,6 +171,11 @@ def test_archives(spark):
         warc.parse_record(record.replace(b"text", b"tex"))
 
 
+def test_every_file_can_have_a_task_of_its_own(spark):
+    files = deal_files(spark.createDataFrame([(f"file-{i}",) for i in range(200)], "path string"))
+    assert files.select(F.spark_partition_id()).distinct().count() > 50
+
+
 def test_quality_measurements(documents):
     for row in quality.build_ledger(documents).collect():
         text = row.text or ""
