@@ -23,7 +23,11 @@ NOTICES = [
 ]
 FORMS = ["<form>", '<form class="search">', '<form id="login">']
 COMMENTS = ['<section class="comments">', '<div id="comments">', '<div class="comment-list">', '<ol class="comment replies">']
-ARTICLES = ["<article>", "<main>", '<div class="content">', '<div class="post entry">', '<div id="article-body">', "<div>", "", ""]
+ARTICLES = [
+    "<article>", "<main>", '<div class="content">', '<div class="post entry">', '<div id="article-body">',
+    '<div id="main">', '<div class="site-main">', '<div class="main-content">', '<div class="top-story">', '<div class="page site">',
+    '<section class="top">', "<section>", *["<div>"] * 8, "", "",
+]
 
 
 def _close(opening: str) -> str:
@@ -51,7 +55,9 @@ def _article(rng: random.Random) -> str:
     parts = [f"<h1>{_text(rng, 2, 9)}</h1>"]
     if rng.random() < 0.3:
         parts = [f"<header>{parts[0]}</header>"]
-    for _ in range(rng.randint(1, 9)):
+    elif rng.random() < 0.4:
+        parts = []
+    for _ in range(rng.choice([1, 2, 2, 3, rng.randint(4, 9)])):
         text, k = _text(rng, *rng.choice([(1, 12), (10, 90), (30, 200)])), rng.randint(2, 4)
         parts.append(
             rng.choice(
@@ -62,11 +68,15 @@ def _article(rng: random.Random) -> str:
                 + [f"<table><tr><td>{_text(rng, 1, 4)}</td><td>{_text(rng, 1, 4)}</td></tr></table>"]
             )
         )
-    if rng.random() < 0.4:
-        parts.insert(rng.randint(1, len(parts)), _side_part(rng, rng.choice(NOTICES + SIDES + FORMS)))
+    for _ in range(rng.choice([0, 0, 1, 1, 2])):
+        parts.insert(rng.randint(min(1, len(parts)), len(parts)), _side_part(rng, rng.choice(NOTICES + SIDES + FORMS)))
     if rng.random() < 0.3:
         parts.append(_side_part(rng, rng.choice(COMMENTS)))
     opening = rng.choice(ARTICLES)
+    if opening == "<div>" and rng.random() < 0.5:  # a name that says nothing
+        opening = f'<div class="{"".join(rng.choices("bcdfgklmnprst", k=5))}">'
+    if opening and rng.random() < 0.2:
+        return _marked("<div>", _marked(opening, "".join(parts), 1), 1)
     if opening:
         return _marked(opening, "".join(parts), 1)
     return "".join(p if "data-main" in p[:60] else p.replace(">", ' data-main="1">', 1) for p in parts)

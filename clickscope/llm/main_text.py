@@ -64,7 +64,7 @@ class PageTree(HTMLParser):
         self._end_text()
         for node, features in enumerate(self.features):
             length = self._length[node]
-            features.append(f"text:{min(length, 400).bit_length() // 2}")
+            features.append(f"text:{min(length, 1000).bit_length()}")
             if length and 2 * self._linked[node] > length:
                 features.append("links")
 

@@ -276,6 +276,26 @@ def test_missing_end_tags_hide_no_text(page):
     assert [found for _, found in PageTree(page.format(text)).texts] == [text]
 
 
+@pytest.mark.parametrize("menu", ["nav", 'div class="menu"'])
+@pytest.mark.parametrize(
+    "article",
+    [
+        '<div class="site-main"><p>{}</p><p>{}</p></div>',
+        '<div class="top-story"><p>{}</p><p>{}</p></div>',
+        '<div id="main"><p>{}</p></div>',
+        "<div><p>{}</p></div>",
+        '<div><p>{}</p><div class="ad">Buy now and save</div><p>{}</p></div>',
+        '<div class="zq-x"><div class="inner7"><p>{}</p><p>{}</p></div></div>',
+        '<div id="wrapper"><div class="row"><div class="col-8"><p>{}</p><p>{}</p></div></div></div>',
+    ],
+)
+def test_main_text_in_common_layouts(page_model, menu, article):
+    text = "The river ran past the old mill, and people came down to see it every evening. " * 4
+    links = f'<{menu}><a href="/">Home</a> <a href="/n">News</a> <a href="/a">About us</a></{menu.split()[0]}>'
+    page = f"<html><body>{links}{article.replace('{}', text)}<footer><p>Copyright example</p></footer></body></html>"
+    assert page_model.extract(page) == "\n\n".join([text.strip()] * article.count("{}"))
+
+
 def test_main_text_on_pages_not_seen(page_model):
     model = page_model
     right = total = 0
