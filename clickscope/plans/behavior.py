@@ -133,6 +133,24 @@ def search_click_attribution(spark: SparkSession, tables: str, base_url: str = S
     )
 
 
+def product_search_share(spark: SparkSession, tables: str, base_url: str = SITE_ORIGIN) -> DataFrame:
+    """Per day and product, clicks made after a search in the same session, and all others.
+
+    Only a session's first search matters. These instants are stored before the join, so that
+    Spark can split a session with very many clicks between tasks.
+    """
+    rows = T.tracking(spark, tables)
+    searches = rows.where(F.col("session_id").isNotNull() & has_search_term("uri", base_url))
+    first = materialize(searches.groupBy("session_id").agg(F.min("at").alias("first_search_at")), "first-searches")
+    clicks = rows.where(is_product_click("uri")).select("year_month", "session_id", "at", product_id("uri").alias("product_id"))
+    after = F.coalesce(F.col("at") > F.col("first_search_at"), F.lit(False))
+    return (
+        clicks.join(first, "session_id", "left")
+        .groupBy("year_month", "product_id")
+        .agg(F.count_if(after).alias("clicks_after_search"), F.count_if(~after).alias("other_clicks"))
+    )
+
+
 def sessionize_by_inactivity(
     spark: SparkSession, tables: str, gap_minutes: int = VISIT_GAP_MINUTES
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickscope.functions import is_product_click, product_id
 from clickscope.operators import filter_day, filter_time_range, top_n_with_ties
+from clickscope.plans.behavior import search_click_attribution
 from clickscope.session import cut_lineage
 from clickscope.sources import tables as T
 
@@ -221,12 +222,31 @@ def count_pairs(items: DataFrame, group: str, item: str, at_a_time: int = PRODUC
     return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
-def also_clicked_products(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
-    """For each product, the ``top`` others clicked in most of the same sessions, ties kept."""
-    known = clicks(T.tracking(spark, tables)).where("session_id is not null")
+def clicked_together(tracking: DataFrame) -> DataFrame:
+    """For every two products clicked in the same sessions, the number of these; both ways round."""
+    known = clicks(tracking).where("session_id is not null")
     pairs = count_pairs(known, "session_id", "product_id")
     ways = F.array(F.struct(F.col("a").alias("p"), F.col("b").alias("q")), F.struct(F.col("b").alias("p"), F.col("a").alias("q")))
-    both = pairs.select(F.explode(ways).alias("way"), F.col("together").alias("sessions")).select(
+    return pairs.select(F.explode(ways).alias("way"), F.col("together").alias("sessions")).select(
         F.col("way.p").alias("product_id"), F.col("way.q").alias("other_product_id"), "sessions"
     )
-    return top_n_with_ties(both, ["product_id"], "sessions", top)
+
+
+def also_clicked_products(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+    """For each product, the ``top`` others clicked in most of the same sessions, ties kept."""
+    return top_n_with_ties(clicked_together(T.tracking(spark, tables)), ["product_id"], "sessions", top)
+
+
+def merchant_search_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Per merchant, the search terms that led to clicks on listed products, with these clicks.
+
+    Clicks are credited to terms as in ``search_click_attribution``. A product that a merchant
+    lists several times counts once; one that several merchants list counts for each.
+    """
+    listed = T.merchant_products(spark, tables).distinct()
+    return (
+        search_click_attribution(spark, tables)
+        .join(listed, "product_id")
+        .groupBy("merchant_id", "term")
+        .agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    )

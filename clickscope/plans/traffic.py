@@ -11,11 +11,19 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.config import LOCAL_OFFSET_HOURS, SITE_ORIGIN
-from clickscope.functions import has_search_term, is_product_click, local_hour, local_time_label
+from clickscope.functions import (
+    date_key,
+    day_key_to_date,
+    has_search_term,
+    is_product_click,
+    is_valid_day_key,
+    local_hour,
+    local_time_label,
+)
 from clickscope.operators import (
     filter_day,
     filter_time_range,
@@ -24,6 +32,7 @@ from clickscope.operators import (
     filter_website,
     top_n_with_ties,
 )
+from clickscope.session import cut_lineage
 from clickscope.sources import export_report
 from clickscope.sources import tables as T
 
@@ -226,3 +235,44 @@ def referer_hosts_per_day(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("year_month", "referer_host")
         .agg(_hits(), F.count_distinct("user_id").alias("users"))
     )
+
+
+def active_visitors(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and website, the different visitors of that day, of 7 days and of 30 days up to it.
+
+    A visitor's day counts in a window until the window has left it behind or the visitor's next
+    day takes over. So each visitor's day raises three counts where it starts to count and lowers
+    them where it stops, and running sums of these changes give every day's numbers: no day is
+    repeated for the windows it lies in.
+    """
+    spans = {"daily": 1, "weekly": 7, "monthly": 30}
+    visits = (
+        T.tracking(spark, tables)
+        .where(is_valid_day_key("year_month") & (F.col("user_id") != ""))
+        .select("website_id", "user_id", day_key_to_date("year_month").alias("day"))
+        .distinct()
+    )
+    following = F.lead("day").over(Window.partitionBy("website_id", "user_id").orderBy("day"))
+    ends = [F.least(F.date_add("day", days), F.col("next")) for days in spans.values()]
+    none = F.lit(0)
+    starts = F.struct("day", *[F.lit(1).alias(name) for name in spans])
+    stops = [
+        F.struct(end.alias("day"), *[(F.lit(-1) if name == own else none).alias(name) for name in spans])
+        for own, end in zip(spans, ends)
+    ]
+    changes = (
+        visits.withColumn("next", following)
+        .select("website_id", F.inline(F.array(starts, *stops)))
+        .groupBy("website_id", "day")
+        .agg(*[F.sum(name).alias(name) for name in spans], F.max(F.col("daily") > 0).alias("visited"))
+    )
+    changes = cut_lineage(changes)
+    last = changes.where("visited").agg(F.max("day")).first()[0]
+    in_order = Window.partitionBy("website_id").orderBy("day")
+    until = F.least(F.date_sub(F.lead("day").over(in_order), 1), F.lit(last).cast("date"))
+    return (
+        changes.select("website_id", "day", until.alias("until"), *[F.sum(n).over(in_order).alias(n) for n in spans])
+        .where("monthly > 0 and day <= until")
+        .withColumn("day", F.explode(F.sequence("day", "until")))
+        .select(date_key(F.col("day")).alias("day"), "website_id", *spans)
+    )
