@@ -249,6 +249,17 @@ def test_copies_of_a_text_are_one_training_text(spark):
     assert [(r["text"], r["toxic"], r["lang"]) for r in toxicity.training_texts(copies.drop("toxic"), copies).collect()] == [("same", 0.0, "en")]
 
 
+def test_every_labelled_text_is_a_training_text(spark):
+    """Made-up texts, the last one longer than all others together."""
+    rows = spark.range(9_000).selectExpr("id doc_id", "if(id = 8999, repeat('long ', 30000), 'text ' || id) text", "0 toxic", "'en' lang")
+    assert toxicity.training_texts(rows.drop("toxic"), rows).count() == 9_000
+
+
+def test_toxicity_learned_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_BYTES", 20_000)
+    test_toxicity_on_texts_not_seen(spark)
+
+
 def test_main_text_directly_in_the_body(page_model):
     menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
     page = f"<body>{menu}First paragraph<br><br>second<hr>third</body>"
