@@ -31,6 +31,10 @@ class PhraseTrie:
             count = int(above[-1]) + 1
         self._pack(np.concatenate([*parents, np.zeros(0, np.int64)]), np.concatenate([*symbols, np.zeros(0, np.int64)]), count)
 
+    def __getstate__(self) -> dict:
+        """What counting needs; the paths stay where the trie was made."""
+        return {name: value for name, value in vars(self).items() if name != "paths"}
+
     def _pack(self, parent: np.ndarray, symbol: np.ndarray, count: int) -> None:
         """Lay the children of all nodes into one array: the child of node p by symbol s is at ``base[p] + s``.
 
@@ -55,6 +59,7 @@ class PhraseTrie:
             more = size // 4
             self.check, self.child = np.append(self.check, np.full(more, -1)), np.append(self.child, np.zeros(more, np.int64))
             size += more
+        self.base, self.check, self.child = (a.astype(np.int32) for a in (self.base, self.check, self.child))
 
     def _symbol(self, word: np.ndarray, depth: int) -> np.ndarray:
         return word & ((1 << self.bits) - 1) if depth % 2 else word >> self.bits
@@ -71,7 +76,7 @@ class PhraseTrie:
             at, state = at[on], self.child[slot[on]]
         word = words[at + self.depth // 2]
         on = word > 0
-        keys = (state[on] - self.frontier << self.bits) + self._symbol(word[on], self.depth)
+        keys = (state[on].astype(np.int64) - self.frontier << self.bits) + self._symbol(word[on], self.depth)
         return np.unique(keys, return_counts=True)
 
     def extend(self, keys: np.ndarray) -> np.ndarray:

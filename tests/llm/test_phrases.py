@@ -1,5 +1,6 @@
 """Phrase mining against counting every phrase of every text."""
 
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -77,3 +78,13 @@ def test_trie_counts_what_follows_each_path():
         if (a, b) in known and c:
             wanted[a >> bits, a & 7, b >> bits, b & 7, c >> bits] += 1
     assert found == wanted
+
+
+def test_tasks_get_a_small_trie_that_counts_the_same():
+    draw = np.random.default_rng(3)
+    words = draw.integers(0, 900, 50_000).astype(np.int32)
+    trie = PhraseTrie(np.unique(draw.integers(1, 30, (20_000, 4)), axis=0), 5)
+    sent = pickle.dumps(trie)
+    assert len(sent) < 30 * len(trie.paths)
+    for one, other in zip(pickle.loads(sent).count_next(words), trie.count_next(words)):
+        assert (one == other).all()
