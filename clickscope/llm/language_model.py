@@ -27,7 +27,7 @@ from clickscope.session import materialize, scratch
 WORD = 1 << 62
 END = np.uint64(2 * WORD - 1)  # counts as the last word of every text
 # Texts are worked on in pieces of about so many bytes, and no more texts than 16 bits can number.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 PIECE_TEXTS = 1 << 16
 SCORES = "doc_id long, n_tokens long, n_known long, base_sum double, score double"
 

@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,17 @@ def test_held_out_documents_are_likelier_than_by_word_counts(spark):
     both = documents.unionByName(shuffled.withColumn("doc_id", F.col("doc_id") + 1_000))
     reverse = language_model.score_documents(both, (F.col("doc_id") % 5 > 0) & (F.col("doc_id") < 1_000)).where("doc_id >= 1000")
     assert scores.agg(F.avg("score")).first()[0] > reverse.agg(F.avg("score")).first()[0]
+
+
+def test_working_memory_of_a_block():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(2_000)]
+    texts = [" ".join(draw.choices(words, k=300)) for _ in range(2_000)]
+    block = pa.table({"doc_id": range(2_000), "text": texts, "training": [True] * 2_000, "block": [0] * 2_000})
+    tracemalloc.start()
+    try:
+        entries = language_model.count_block(block)
+        language_model.score_block(pa.table({"entry": entries["entry"], "value": entries["n"].cast(pa.float64())}), block)
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
