@@ -20,6 +20,8 @@ PRODUCTS_PER_VISITOR = 10
 PARTNERS = 30
 # Sessions' worth of belief that two products are clicked together only by chance.
 CHANCE_SESSIONS = 3.0
+# Candidates that one task adds up.
+TASK_CANDIDATES = 1_000_000
 # Everybody is offered the most popular products not clicked yet, out of this many.
 POPULAR = 1_000
 
@@ -59,28 +61,36 @@ def recommend_products(tracking: DataFrame, n: int = PRODUCTS_PER_VISITOR) -> Da
     """
     of_visitors = clicks(tracking).where("user_id is not null and user_id != '' and product_id is not null")
     clicked = cut_lineage(of_visitors.select("user_id", "product_id").distinct())
-    share = F.log(F.col("visitors") / F.lit(float(max(clicked.count(), 1))))
+    pairs = clicked.count()
+    share = F.log(F.col("visitors") / F.lit(float(max(pairs, 1))))
     popularity = cut_lineage(clicked.groupBy("product_id").agg(F.count("*").alias("visitors")).withColumn("popularity", share))
     popular = popularity.orderBy(F.desc("visitors"), "product_id").limit(POPULAR)
     ranked = [row["product_id"] for row in popular.collect()]
 
+    candidate = F.struct("product_id", "popularity", "affinity")
     listed = F.broadcast(popular.select("product_id", F.col("product_id").alias("listed")))
     seen = clicked.join(listed, "product_id", "left").groupBy("user_id").agg(F.collect_set("listed").alias("seen"))
     unseen = F.slice(F.array_except(F.lit(ranked).cast("array<string>"), "seen"), 1, n)
     general = seen.select("user_id", F.explode(unseen).alias("product_id"), F.lit(0.0).alias("affinity"))
+    general = general.join(F.broadcast(popular), "product_id").select("user_id", F.array(candidate).alias("candidates"))
 
-    partners = product_affinities(tracking).groupBy("product_id").agg(
-        F.collect_list(F.struct(F.col("other_product_id").alias("product_id"), "affinity")).alias("partners")
-    )
-    personal = clicked.join(partners, "product_id").select("user_id", F.inline("partners"))
+    # A product's own entry has no affinity: it marks what the visitor has clicked already.
+    own = popularity.select(F.col("product_id").alias("clicked"), "product_id", F.lit(None).cast("double").alias("affinity"))
+    partners = product_affinities(tracking).select(F.col("product_id").alias("clicked"), F.col("other_product_id").alias("product_id"), "affinity")
+    partners = own.unionByName(partners).join(popularity, "product_id").groupBy("clicked").agg(F.collect_list(candidate).alias("candidates"))
+    personal = clicked.withColumnRenamed("product_id", "clicked").join(partners, "clicked").select("user_id", "candidates")
+
+    # Candidates are many times the clicks. They move once, a list for each click, and everything
+    # else about a visitor is worked out where the visitor's lists are.
+    tasks = pairs * (PARTNERS + 1) // TASK_CANDIDATES + 1
+    of_visitor = general.unionByName(personal).repartition(tasks, "user_id")
 
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        general.unionByName(personal)
+        of_visitor.select("user_id", F.inline("candidates"))
         .groupBy("user_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"))
-        .join(clicked, ["user_id", "product_id"], "left_anti")
-        .join(popularity, "product_id")
+        .agg(F.sum("affinity").alias("affinity"), F.first("popularity").alias("popularity"), F.bool_or(F.isnull("affinity")).alias("known"))
+        .where(~F.col("known"))
         .withColumn("score", F.col("popularity") + F.col("affinity"))
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= n)

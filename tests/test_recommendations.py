@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -97,3 +98,11 @@ def test_keeps_up_with_the_most_clicked_products_on_later_days(spark, sf001, day
     ours, popular = hits(recommendations.recommend_products(before), later), hits(most_clicked(before, 10), later)
     print("held-out clicks found:", ours, "by the most clicked products:", popular)
     assert ours >= 0.9 * popular > 0
+
+
+def test_candidates_move_once(spark, capsys):
+    """Moving them again by product would multiply the data that many clicks move."""
+    recommendations.recommend_products(page_views(spark, [view("a", "s", "1"), view("a", "s", "2"), view("b", None, "1")])).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning(user_id" in plan
+    assert not re.search(r"Exchange hashpartitioning\(user_id#\w+, product_id", plan)
