@@ -165,15 +165,19 @@ def link_candidates(candidates: DataFrame, threshold: int) -> DataFrame:
     return dealt.mapInArrow(link, "doc_id long, linked_to long")
 
 
-def _candidate_groups(sketches: DataFrame, texts: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """The groups of texts to compare (``bucket``, ``low``, ``high``), one row per text of a group.
+def _shared_bands(sketches: DataFrame, texts: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The bands (``bucket``) that several texts have, one row per text.
 
     Most bands belong to one text only. They are found by their number alone, and everything
     else is worked out for the few that are left.
     """
     banded = sketches.join(texts.select("doc_id"), "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = store(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared-bands")
-    banded = store(banded.join(shared, "bucket"), "band-members")
+    return store(banded.join(shared, "bucket"), "band-members")
+
+
+def _candidate_groups(banded: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The groups of texts to compare (``bucket``, ``low``, ``high``), one row per text of a group."""
     same_texts = ["n", "first", "last", "mixed", "shingles"]
     buckets = (
         banded.groupBy("bucket")
@@ -209,14 +213,17 @@ def find_near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame
     too large for one task are compared block by block.
     """
     with scratch(documents.sparkSession, "near-duplicates") as store:
-        sketches = store(sketch_documents(documents), "sketches")
-        texts = (
-            sketches.where("n_shingles > 0")
-            .groupBy("text_key")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-        )
-        texts = store(texts, "distinct-texts")
-        candidates = _candidate_groups(sketches, texts, store).join(documents.select("doc_id", "text"), "doc_id")
+        with scratch(documents.sparkSession, "sketches") as store_sketches:  # large, and gone before texts move
+            banded = store_sketches(sketch_documents(documents), "sketches")
+            sketches = store(banded.drop("bands"), "text-keys")
+            texts = (
+                sketches.where("n_shingles > 0")
+                .groupBy("text_key")
+                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+            )
+            texts = store(texts, "distinct-texts")
+            members = _shared_bands(banded, texts, store)
+        candidates = _candidate_groups(members, store).join(documents.select("doc_id", "text"), "doc_id")
         links = link_candidates(candidates, threshold)
         components = bipartite_components(links, "doc_id", "linked_to", "component_id")
         classes = store(

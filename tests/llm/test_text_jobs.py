@@ -5,6 +5,8 @@ import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -320,3 +322,16 @@ def test_main_text_on_pages_not_seen(page_model):
         total += len(tree.texts)
     assert right > 0.95 * total
     assert model.extract("") == "" and model.extract("a &amp;\n b") == "a & b"
+
+
+def test_sketches_are_gone_before_texts_move(spark, documents, monkeypatch):
+    root = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    link, left = near_duplicates.link_candidates, []
+
+    def watch(candidates, threshold):
+        left.extend(root.glob("clickscope/*/*/sketches"))
+        return link(candidates, threshold)
+
+    monkeypatch.setattr(near_duplicates, "link_candidates", watch)
+    assert near_duplicates.find_near_duplicates(documents).count() == len(TEXTS)
+    assert left == []
