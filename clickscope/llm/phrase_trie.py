@@ -39,14 +39,14 @@ class PhraseTrie:
         """Lay the children of all nodes into one array: the child of node p by symbol s is at ``base[p] + s``.
 
         All nodes try a place at the same time. Where two meet, the one with more children stays;
-        the others try again, with more room.
+        the others try again in new room, of twice their size.
         """
-        self.base, size = np.zeros(count, np.int64), 2 * len(parent) + 16
+        self.base, start, size = np.zeros(count, np.int64), 0, 2 * len(parent) + 16
         self.check, self.child = np.full(size + (1 << self.bits), -1), np.zeros(size + (1 << self.bits), np.int64)
         edges = np.argsort(-np.bincount(parent, minlength=count)[parent], kind="stable")
         draw = np.random.default_rng(1)
         while len(edges):
-            self.base[parent[edges]] = draw.integers(0, size, count)[parent[edges]]
+            self.base[parent[edges]] = draw.integers(start, size, count)[parent[edges]]
             slots = self.base[parent[edges]] + symbol[edges]
             meets = np.ones(len(edges), bool)
             meets[np.unique(slots, return_index=True)[1]] = False
@@ -56,9 +56,9 @@ class PhraseTrie:
             placed = edges[~again]
             self.check[slots[~again]], self.child[slots[~again]] = parent[placed], placed + 1  # edge k leads to node k + 1
             edges = edges[again]
-            more = size // 4
+            more = 2 * len(edges) + 16
             self.check, self.child = np.append(self.check, np.full(more, -1)), np.append(self.child, np.zeros(more, np.int64))
-            size += more
+            start, size = size, size + more
         self.base, self.check, self.child = (a.astype(np.int32) for a in (self.base, self.check, self.child))
 
     def _symbol(self, word: np.ndarray, depth: int) -> np.ndarray:
