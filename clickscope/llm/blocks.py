@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 16 << 20
 
 
-def in_blocks(documents: DataFrame) -> DataFrame:
-    """Add ``block``: documents with the same number have about ``BLOCK_BYTES`` of text in total."""
+def in_blocks(documents: DataFrame, size_of_block: int = BLOCK_BYTES) -> DataFrame:
+    """Add ``block``: documents with the same number have about ``size_of_block`` bytes of text in total."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).cast("int"))
+    return documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(size // size_of_block + 1)).cast("int"))

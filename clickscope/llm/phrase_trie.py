@@ -64,10 +64,13 @@ class PhraseTrie:
     def _symbol(self, word: np.ndarray, depth: int) -> np.ndarray:
         return word & ((1 << self.bits) - 1) if depth % 2 else word >> self.bits
 
-    def count_next(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each path goes on with each symbol: the path's row times the number of symbols, plus the symbol."""
+    def count_next(self, words: np.ndarray, starts: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """How often each path goes on with each symbol: the path's row times the number of symbols, plus the symbol.
+
+        Only paths that begin in the first ``starts`` places count, all if it is not given.
+        """
         words = np.append(words, np.zeros(self.depth // 2 + 1, words.dtype)).astype(np.int64)
-        at = np.flatnonzero(words)
+        at = np.flatnonzero(words[:starts])
         state = np.zeros(len(at), np.int64)
         for depth in range(self.depth):
             word = words[at + depth // 2]

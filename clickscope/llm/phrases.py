@@ -24,7 +24,10 @@ from clickscope.session import materialize, work_folder
 LONGEST = 5
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes over these
 PATHS = 1_000_000  # in a trie
-BATCH_WORDS = 1 << 19
+BLOCK_BYTES = 4 << 20  # of text; a task holds all different words of a block
+BATCH_WORDS = 1 << 18
+PLACES = 1 << 17  # in texts, looked at together
+HELD = 1 << 19  # counts that a task holds before it passes them on
 _TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 
 
@@ -46,7 +49,8 @@ def count_words(texts: pa.Table) -> pa.Table:
         for lang, own in counts.items()
     ]
     words = pa.concat_tables(parts)
-    return words.add_column(0, "block", pa.repeat(texts["block"][0], len(words)))
+    words = words.add_column(0, "block", pa.repeat(texts["block"][0], len(words)))
+    return pa.Table.from_batches(words.to_batches(PLACES // 2), words.schema)  # Spark takes one batch at a time
 
 
 def number_words(entries: pa.Table, texts: pa.Table) -> pa.Table:
@@ -64,23 +68,37 @@ def number_words(entries: pa.Table, texts: pa.Table) -> pa.Table:
         if size > BATCH_WORDS:
             out.append(np.concatenate(held).tobytes())
             held, size = [], 0
-    return pa.table({"words": pa.array([*out, np.concatenate([*held, np.zeros(0, np.int32)]).tobytes()], pa.binary())})
+    out.append(np.concatenate([*held, np.zeros(0, np.int32)]).tobytes())
+    return pa.table({"words": pa.chunked_array([[row] for row in out], pa.binary())})  # Spark takes one row at a time
 
 
-def _count_next(texts: DataFrame, trie: PhraseTrie) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(trie)  # PATHS phrases at most
+def count_next(batches: Iterator[pa.RecordBatch], trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
+    """How often each path of ``trie`` goes on with each symbol in numbered texts; a key may come more than once.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(np.int64)
-        for batch in batches:
-            for words in batch.column("words"):
-                tally.add(*shared.value.count_next(np.frombuffer(words.as_buffer(), np.int32)))
-                if len(tally) > PATHS:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, tally.total())), ["key", "n"])
+    Memory depends neither on the length of the texts nor on how many different keys there are.
+    """
+    tally = Tally(np.int64)
+    for batch in batches:
+        for row in batch.column("words"):
+            words = np.frombuffer(row.as_buffer(), np.int32)
+            for start in range(0, len(words), PLACES):
+                tally.add(*trie.count_next(words[start : start + PLACES + LONGEST], PLACES))
+                if len(tally) > HELD:
+                    yield from _counted(tally)
                     tally = Tally(np.int64)
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, tally.total())), ["key", "n"])
+    yield from _counted(tally)
+
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _counted(tally: Tally) -> Iterator[pa.RecordBatch]:
+    keys, counts = tally.total()
+    for start in range(0, len(keys), PLACES):
+        yield pa.RecordBatch.from_arrays([pa.array(column[start : start + PLACES]) for column in (keys, counts)], ["key", "n"])
+
+
+def _count_next(texts: DataFrame, trie: PhraseTrie) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(trie)  # PATHS phrases at most
+    counts = texts.mapInArrow(lambda batches: count_next(batches, shared.value), "key long, n long")
+    return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _in_parts(rows: DataFrame, by: str, size: int) -> Iterator[pa.Table]:
@@ -162,7 +180,7 @@ def mine_phrases(documents: DataFrame, least: int = 100, top: int = 2_000, paths
     have no words.
     """
     rows = documents.select("doc_id", "text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    texts = in_blocks(rows)
+    texts = in_blocks(rows, BLOCK_BYTES)
     entries = materialize(texts.groupBy("block").applyInArrow(count_words, "block int, lang string, word binary, n long"), "block-words")
     counts = materialize(entries.groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
     known = counts.where(F.col("n") >= least)

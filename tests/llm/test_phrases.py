@@ -3,13 +3,15 @@
 import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickscope.llm import phrases
-from clickscope.llm.phrase_trie import PhraseTrie
+from clickscope.llm.phrase_trie import PhraseTrie, split_words
 
 DRAW = random.Random(6)
 WORDS = [f"w{i}é" for i in range(40)]
@@ -88,3 +90,27 @@ def test_tasks_get_a_small_trie_that_counts_the_same():
     assert len(sent) < 100 * len(trie.paths)  # 8 for each place, 4 for each node
     for one, other in zip(pickle.loads(sent).count_next(words), trie.count_next(words)):
         assert (one == other).all()
+
+
+def test_counting_takes_little_memory_however_long_a_text_is():
+    words = np.random.default_rng(4).integers(1, 1_000, 3_000_000).astype(np.int32)
+    batch = pa.RecordBatch.from_arrays([pa.array([words.tobytes()], pa.binary())], ["words"])
+    trie = PhraseTrie(split_words(np.arange(1, 1_000), 5), 5)
+    tracemalloc.start()
+    counts, rows = Counter(), []
+    for found in phrases.count_next(iter([batch]), trie):
+        rows.append(found.num_rows)
+        for key, n in zip(found["key"].to_pylist(), found["n"].to_pylist()):
+            counts[key] += n
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    keys, wanted = trie.count_next(words)
+    assert counts == dict(zip(keys.tolist(), wanted.tolist()))
+    assert peak < 40 << 20 and max(rows) <= phrases.PLACES
+
+
+def test_blocks_come_back_in_small_batches():
+    texts = pa.table({"block": [3] * 4, "lang": ["en"] * 4, "text": [" ".join(f"{i}w{k}" for k in range(50_000)) for i in range(4)]})
+    words = phrases.count_words(texts)
+    assert words.num_rows == 200_000
+    assert max(batch.num_rows for batch in words.to_batches()) <= 1 << 16
